@@ -119,7 +119,7 @@ def _commit_time_of(table: LayerTable, version: int):
     return ch.agg(F.max(COMMIT_TIMESTAMP)).first()[0]
 
 
-def silver_changes(bronze_changes_df: DataFrame, stored: DataFrame) -> DataFrame:
+def silver_changes(bronze_changes_df: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Silver change rows from bronze change rows (pre-images already removed)."""
     data_cols = [c for c in bronze_changes_df.columns if c not in CHANGE_COLUMNS]
     op = F.when(F.col(CHANGE_TYPE) == F.lit(DELETE), F.lit(DELETE_OP)).otherwise(F.lit(UPSERT_OP))
@@ -129,8 +129,10 @@ def silver_changes(bronze_changes_df: DataFrame, stored: DataFrame) -> DataFrame
     # newest change per id and version: one stream trigger may carry several
     keyed = last_per_key(labelled.where(F.col(KEY).isNotNull()), [KEY, "_v"], ["_v", "_ts"])
     keyless = labelled.where(F.col(KEY).isNull())
-    stored_al, keyed = align_schemas(stored, keyed)
-    _, keyless = align_schemas(stored, keyless)
+    stored_al = None
+    if stored is not None:
+        stored_al, keyed = align_schemas(stored, keyed)
+        _, keyless = align_schemas(stored, keyless)
     pairs = change_pairs(keyed, KEY, "_v", stored=stored_al, op="_op", carry=["_v", "_ts"])
     changes = pairs_to_changes(pairs, F.col("_ts"))
     inserts = keyless_inserts(keyless.drop("_op"), "_v", F.col("_ts")).drop("_v", "_ts")
