@@ -84,6 +84,19 @@ def drop_preimages(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE_TYPE) != F.lit(PREIMAGE))
 
 
+def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """Semi or anti join of a stored table with a set of changed keys.
+
+    A batch usually touches a small share of the table.  The planner
+    broadcasts the key set when its size estimate - an upper bound here,
+    since it derives from the pruned batch or change files - is within
+    ``spark.sql.autoBroadcastJoinThreshold``, so the stored table is
+    filtered in place without a shuffle; larger key sets are joined by a
+    shuffled sort-merge join instead.
+    """
+    return table.join(keys, key, how)
+
+
 # ---------------------------------------------------------------------------
 # Schema alignment
 # ---------------------------------------------------------------------------
@@ -180,7 +193,8 @@ def change_pairs(incoming: DataFrame, key: str, version: str,
         *[F.col(c) for c in carry])
     if stored is not None:
         vtype = types[version]
-        touched = stored.join(inc.select(F.col("_key").alias(key)).distinct(), key, "left_semi")
+        touched = restrict_to_keys(stored, inc.select(F.col("_key").alias(key)).distinct(), key,
+                                   "left_semi")
         row = [F.col(c) if c in stored.columns else F.lit(None).cast(types[c]).alias(c) for c in cols]
         prior = touched.select(
             F.col(key).alias("_key"), F.lit(0).alias("_src"), F.lit(None).cast(vtype).alias("_ver"),
@@ -252,7 +266,7 @@ def apply_changes(snapshot: DataFrame | None, changes: DataFrame, key: str) -> D
     keyless = live.where(F.col(key).isNull()).drop(*CHANGE_COLUMNS)
     out = current.unionByName(keyless)
     if snapshot is not None:
-        kept = snapshot.join(keyed.select(key), key, "left_anti")
+        kept = restrict_to_keys(snapshot, keyed.select(key), key, "left_anti")
         kept, out = align_schemas(kept, out)
         out = kept.unionByName(out)
     return out

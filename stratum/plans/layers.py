@@ -97,11 +97,18 @@ def bronze_changes(pending: DataFrame, stored: DataFrame | None) -> DataFrame:
             .unionByName(keyless_inserts(keyless, BATCH, landing_time)))
 
 
-def merge_into_bronze(bronze: LayerTable, landed: DataFrame) -> int | None:
-    """Apply every landed batch newer than bronze's version; returns the version."""
+def merge_into_bronze(bronze: LayerTable, landed: DataFrame,
+                      newest: int | None = None) -> int | None:
+    """Apply every landed batch newer than bronze's version; returns the version.
+
+    ``newest`` is the highest batch id landed, when the caller knows it.
+    """
     current = bronze.version()
     pending = landed if current is None else landed.where(F.col(BATCH) > F.lit(current))
-    newest = pending.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        newest = pending.agg(F.max(BATCH)).first()[0]
+    elif current is not None and newest <= current:
+        newest = None
     if newest is None:
         return current
     bronze.commit(bronze_changes(pending, bronze.read()), int(newest))
@@ -225,7 +232,7 @@ def run_layers(spark: SparkSession, batches: DataFrame, root: str,
         if bv is None or last > bv:
             todo = [b for b in run if bv is None or b > bv]
             landed = land(layers, batches.where(F.col(BATCH).isin(todo)), todo)
-            merge_into_bronze(layers.bronze, landed)
+            merge_into_bronze(layers.bronze, landed, newest=max(todo))
         if stop >= 1:
             promote_to_silver(layers.bronze, layers.silver, upto=last)
         if stop >= 2:

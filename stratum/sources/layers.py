@@ -19,6 +19,7 @@ recording that change rows are kept.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,7 @@ class LayerTable:
         self.snapshot_root = f"{self.base}/snapshot"
         self.changes_root = f"{self.base}/changes"
         self.identifier = table_identifier(layer, self.dataset)
+        self._registered = False
 
     # -- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
@@ -175,6 +177,7 @@ class LayerTable:
         if previous is not None and version <= previous:
             raise ValueError(f"version {version} is not after committed version {previous}")
         if self.change_feed:
+            self._remember_schema(changes.schema)
             (changes.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(COMMIT_VERSION)
@@ -190,11 +193,30 @@ class LayerTable:
         self.register(version)
         return version
 
+    def _remember_schema(self, schema: T.StructType) -> None:
+        """Record the change-row schema (a superset of every older one, since
+        schemas only gain columns), so readers need no schema inference."""
+        previous = self.changes_schema()
+        if previous is not None:
+            known = {f.name for f in schema.fields}
+            schema = T.StructType(list(schema.fields)
+                                  + [f for f in previous.fields if f.name not in known])
+        write_marker(self.spark, f"{self.base}/_changes_schema.json", schema.json())
+
+    def changes_schema(self) -> T.StructType | None:
+        text = read_marker(self.spark, f"{self.base}/_changes_schema.json")
+        if text is None:
+            return None
+        schema = T.StructType.fromJson(json.loads(text))
+        fields = [f for f in schema.fields if f.name != COMMIT_VERSION]
+        return T.StructType(fields + [T.StructField(COMMIT_VERSION, T.LongType())])
+
     def read_changes_uncommitted(self, after: int | None, upto: int) -> DataFrame | None:
         """Change rows in ``(after, upto]`` including a run not yet committed."""
-        if not list_children(self.spark, self.changes_root):
+        schema = self.changes_schema()
+        if schema is None or not list_children(self.spark, self.changes_root):
             return None
-        df = (self.spark.read.option("mergeSchema", "true")
+        df = (self.spark.read.schema(schema)
               .option("basePath", self.changes_root).parquet(self.changes_root))
         v = F.col(COMMIT_VERSION)
         cond = v <= F.lit(upto)
@@ -208,15 +230,16 @@ class LayerTable:
         """Create ``<layer>.<dataset>`` over the snapshot and flag its change feed."""
         spark = self.spark
         location = self.snapshot_path(version).replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.layer}`")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} USING parquet "
-                  f"LOCATION '{location}'")
+        if not self._registered:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.layer}`")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} USING parquet "
+                      f"LOCATION '{location}'")
+            self._registered = True
         spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION '{location}'")
         flag = "true" if self.change_feed else "false"
         spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES "
                   f"('stratum.changeFeed' = '{flag}', 'stratum.version' = '{version}', "
                   f"'stratum.changes' = '{self.changes_root}')")
-        spark.catalog.refreshTable(self.identifier.replace("`", ""))
 
 
 def empty_changes(schema: T.StructType, spark: SparkSession) -> DataFrame:
