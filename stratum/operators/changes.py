@@ -94,7 +94,7 @@ def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, how: str) -> D
     filtered in place without a shuffle; larger key sets are joined by a
     shuffled sort-merge join instead.
     """
-    return table.join(keys, key, how)
+    return table.join(keys, key, how).select(*table.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -309,8 +309,7 @@ def capture_changes(target: DataFrame, source: DataFrame, key: str,
     t, s = align_schemas(target, source)
     s = s.withColumn("_cv", F.lit(version))
     keyed = s.where(F.col(key).isNotNull())
-    pairs = change_pairs(keyed, key, "_cv", stored=t)
-    pairs = pairs.withColumn("_row", F.col("_row").dropFields("_cv"))
+    pairs = change_pairs(keyed, key, "_cv", stored=t, carry=["_cv"])
     if skip_unchanged:
         pairs = pairs.where(~unchanged_pair(compare or t.columns))
     ts = commit_time if commit_time is not None else F.lit(None).cast("timestamp")
