@@ -48,42 +48,41 @@ def pair_cells(members: DataFrame, group: str, member: str, block: int) -> DataF
             .drop("_blocks", "_own", "_other"))
 
 
-def map_cells(cells: DataFrame, group: str, function: Callable[[pa.Table], pa.RecordBatch | None],
-              schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of each cell of ``pair_cells``; None means no rows."""
-    keys = [group, "_one", "_two"]
+def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+               schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each group; one group at a time is held in memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            columns = [batch.column(key).to_numpy(zero_copy_only=False) for key in keys]
+            if not len(batch):
+                continue
             changed = np.zeros(len(batch), bool)
-            for column in columns:
+            for key in keys:
+                column = batch.column(key).to_numpy(zero_copy_only=False)
                 changed[1:] |= column[1:] != column[:-1]
-            if waiting and len(batch):
-                changed[0] = any(waiting[-1].column(key)[-1].as_py() != batch.column(key)[0].as_py()
-                                 for key in keys)
-            starts = np.flatnonzero(changed).tolist()
+                changed[0] |= bool(waiting) and waiting[-1].column(key)[-1].as_py() != column[0]
             at = 0
-            for start in [*starts, len(batch)]:
-                if start > at or (start == 0 and starts[:1] == [0]):
-                    if start > at:
-                        waiting.append(batch.slice(at, start - at))
-                    if start < len(batch):
-                        result = function(pa.Table.from_batches(waiting))
-                        if result is not None:
-                            yield result
-                        waiting = []
-                    at = start
+            for start in [*np.flatnonzero(changed).tolist(), len(batch)]:
+                if start > at:
+                    waiting.append(batch.slice(at, start - at))
+                if start < len(batch):
+                    yield from function(pa.Table.from_batches(waiting))
+                    waiting = []
+                at = start
         if waiting:
-            result = function(pa.Table.from_batches(waiting))
-            if result is not None:
-                yield result
+            yield from function(pa.Table.from_batches(waiting))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
-    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+def map_cells(cells: DataFrame, group: str, function: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each cell of ``pair_cells``."""
+    return map_groups(cells, [group, "_one", "_two"], function, schema)
 
 
-def spanning_links(near: np.ndarray, ids: np.ndarray) -> pa.RecordBatch | None:
+def spanning_links(near: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Links (a, b) from each row of a symmetric neighbour matrix to its component's first row."""
     label = np.arange(len(ids))
     while True:
@@ -94,9 +93,8 @@ def spanning_links(near: np.ndarray, ids: np.ndarray) -> pa.RecordBatch | None:
             break
         label = least
     linked = np.flatnonzero(label != np.arange(len(ids)))
-    if not len(linked):
-        return None
-    return pa.RecordBatch.from_pydict({"a": ids[linked], "b": ids[label[linked]]})
+    if len(linked):
+        yield pa.RecordBatch.from_pydict({"a": ids[linked], "b": ids[label[linked]]})
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -128,10 +128,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bands": pa.array(list(band_keys(registers).view(np.int64)), pa.list_(pa.int64()))})
 
 
-def _likely_links(rows: pa.Table) -> pa.RecordBatch | None:
+def _likely_links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     ids = rows["doc_id"].to_numpy()
-    if len(ids) < 2:
-        return None
     registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(ids), -1)
     near = estimated_similarity(registers, rows["n_shingles"].to_numpy()) >= SIMILARITY / 100 - MARGIN
     return spanning_links(near, ids)
@@ -146,10 +144,8 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "shingles": [s.tobytes() for s in shingle_sets(part.column("text"), SHINGLE)]})
 
 
-def _exact_links(rows: pa.Table) -> pa.RecordBatch | None:
+def _exact_links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     ids = rows["doc_id"].to_numpy()
-    if len(ids) < 2:
-        return None
     return spanning_links(similar_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]), ids)
 
 
