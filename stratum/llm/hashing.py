@@ -7,6 +7,8 @@ one megabyte, so memory stays flat for any batch or text size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -59,6 +61,27 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of texts of about one megabyte: first and last row, bytes, offsets of the rows in them.
+
+    A longer text comes in several pieces, cut after punctuation or white space.
+    """
+    first, rows = 0, len(offsets) - 1
+    while first < rows:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, "right")) - 1)
+        start, stop = int(offsets[first]), int(offsets[last])
+        if stop - start <= 2 * BLOCK:
+            yield first, last, data[start:stop], offsets[first:last + 1] - start
+        else:
+            while start < stop:
+                end = min(start + BLOCK, stop)
+                while end < stop and end < start + 2 * BLOCK and not PUNCTUATION[data[end - 1]]:
+                    end += 1
+                yield first, last, data[start:end], np.array([0, end - start])
+                start = end
+        first = last
+
+
 def prefix_hash(data: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """Running sums from which ``span_hash`` gets the hash of any span of ``data``."""
     sums = np.zeros(len(data) + 1, np.uint64)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stratum.llm.hashing import (BLOCK, FOLDED_CODES, PUNCTUATION, prefix_hash, span_hash,
+from stratum.llm.hashing import (FOLDED_CODES, PUNCTUATION, prefix_hash, span_hash, text_blocks,
                                  text_bytes)
 from stratum.llm.labelled import FOLDS, HELD_OUT_FOLD, fold, labelled_sample
 from stratum.session import read_source
@@ -46,7 +46,7 @@ class ToxicityModel:
         """Per text: a constant, the mean, root-normalised and total log ratio, log word count."""
         data, offsets = text_bytes(column)
         total, words = np.zeros(len(column)), np.zeros(len(column))
-        for first, last, part, ends in _blocks(data, offsets):
+        for first, last, part, ends in text_blocks(data, offsets):
             full, _, doc, word = _character_grams(part, ends)
             if not len(full):
                 continue
@@ -68,24 +68,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-    """Runs of texts of about one megabyte; a longer text comes in several pieces."""
-    first, rows = 0, len(offsets) - 1
-    while first < rows:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, "right")) - 1)
-        start, stop = int(offsets[first]), int(offsets[last])
-        if stop - start <= 2 * BLOCK:
-            yield first, last, data[start:stop], offsets[first:last + 1] - start
-        else:
-            while start < stop:
-                end = min(start + BLOCK, stop)
-                while end < stop and end < start + 2 * BLOCK and not PUNCTUATION[data[end - 1]]:
-                    end += 1
-                yield first, last, data[start:end], np.array([0, end - start])
-                start = end
-        first = last
-
-
 def _character_grams(part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each character of each word and the end of the word: hashes of the character with
     its context and of the context alone, the text's row and the word's start."""
@@ -109,7 +91,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("label").to_numpy(zero_copy_only=False) == 1
         data, offsets = text_bytes(batch.column("text"))
-        for first, _, part, ends in _blocks(data, offsets):
+        for first, _, part, ends in text_blocks(data, offsets):
             full, context, doc, _ = _character_grams(part, ends)
             keys, index, group = np.unique(full, return_index=True, return_inverse=True)
             bad = toxic[first + doc]
