@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame, functions as F
 from stratum.session import work_folder
 
 
+ROWS_AT_ONCE = 1000
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the session hand Python at most 1,000 rows at once, as texts can be long."""
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= ROWS_AT_ONCE:
+        conf.set(name, str(ROWS_AT_ONCE))
+    return texts
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared work folder and read it back, which ends its lineage."""
     folder = work_folder(frame.sparkSession, name)
@@ -100,10 +111,15 @@ def spanning_links(near: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); component is the smallest id reachable.
 
-    Labels sink along the links and along themselves until none changes.  Each
-    round is written to the shared folder; the driver sees only a count.
+    An id should have few links to smaller ones, as spanning links do.  First
+    each id is tied to its smallest neighbour alone and the other neighbours
+    to that one, which leaves one link for most ids.  Then labels sink along
+    the links and along themselves until none changes.  Each round is written
+    to the shared folder; the driver sees only whether anything changed.
     """
-    pairs = links.select("a", "b").where("a != b")
+    down = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    below = down.groupBy("a").agg(F.collect_set("b").alias("below")).withColumn("b", F.array_min("below"))
+    pairs = below.select(F.explode(F.array_append("below", F.col("a"))).alias("a"), "b").where("a != b").distinct()
     both = stored(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
     labels = stored(both.groupBy("a").agg(F.min("b").alias("least"))
                     .select(F.col("a").alias("id"), F.least("a", "least").alias("component")), "labels")
