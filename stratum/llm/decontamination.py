@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratum.llm.grouping import in_small_batches
 from stratum.llm.hashing import FOLDED_CODES, PUNCTUATION, mix, prefix_hash, span_hash, text_blocks, text_bytes
 from stratum.session import read_source
 
@@ -120,7 +121,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted[items.select(low_bits.alias("bits")).distinct().toPandas()["bits"].to_numpy(np.int64)] = True
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("size"))
 
-    found = _windows(docs, "doc_id", wanted).withColumnsRenamed({"place": "at", "slots": "filled"})
+    found = _windows(in_small_batches(docs), "doc_id", wanted).withColumnsRenamed({"place": "at", "slots": "filled"})
     matched = found.join(items, "window").select(
         "doc_id", "item_id", "window", "at",
         F.filter(F.arrays_zip("slots", "filled"), lambda x: x["slots"] != 0).alias("pairs"))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratum.llm.grouping import in_small_batches
 from stratum.llm.hashing import BLOCK, BYTE_CODES, prefix_hash, span_hash, text_bytes
 from stratum.session import read_source
 
@@ -181,7 +182,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         if ready:
             yield _compare(ready)
 
-    return with_next(docs).mapInArrow(
+    return with_next(in_small_batches(docs)).mapInArrow(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                  "edited_fingerprint string, near_edited double, near_next double")
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import stored
+from stratum.llm.grouping import in_small_batches, stored
 from stratum.llm.hashing import word_hashes
 from stratum.llm.labelled import fold
 from stratum.llm.ngram_trie import EliasFano, NgramTrie
@@ -162,7 +162,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     one doc_id are scored apart only if ids are unique.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text", (F.coalesce(fold(F.col("doc_id"), FOLDS), F.lit(0)) == HELD_OUT).alias("held_out"))
+    texts = in_small_batches(docs).select("doc_id", "text", (F.coalesce(fold(F.col("doc_id"), FOLDS), F.lit(0)) == HELD_OUT).alias("held_out"))
     training = texts.where(~F.col("held_out")).select("text")
     counts = stored(training.mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")

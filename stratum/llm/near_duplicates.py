@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import (connected_components, map_cells, pair_cells, salted_left_join,
+from stratum.llm.grouping import (connected_components, in_small_batches, map_cells, pair_cells, salted_left_join,
                                   spanning_links, stored)
 from stratum.llm.hashing import mix, shingle_sets
 from stratum.session import read_source
@@ -159,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     two documents exactly at the bound, fewer than one pair in 100,000 shares
     no band.
     """
-    texts = docs.select("doc_id", "text")
+    texts = in_small_batches(docs).select("doc_id", "text")
     sketches = stored(texts.mapInArrow(
         _sketches, "doc_id long, n_shingles long, content binary, registers binary, bands array<long>"), "sketches")
     filled = sketches.where("n_shingles > 0")

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratum.llm.grouping import in_small_batches
 from stratum.llm.hashing import mix, word_hashes
 from stratum.session import read_source
 
@@ -301,7 +302,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks from ``TRAINING_PAGES`` pages; every page is then labelled whole.
     Null and empty pages, and pages without an article, give an empty text.
     """
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    chosen = in_small_batches(pages).select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
     sample = pages.select("page_id", "html").join(F.broadcast(chosen.distinct()), "page_id")
     texts = (sample.select("html").mapInArrow(_block_vectors, "x array<double>")
              .orderBy(F.xxhash64("x")).limit(TRAINING_BLOCKS).toPandas()["x"])

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from stratum.llm.grouping import in_small_batches
 from stratum.llm.hashing import BLOCK, prefix_hash, span_hash, text_bytes, word_hashes
 from stratum.llm.labelled import FOLDS, HELD_OUT_FOLD, fold, labelled_sample
 from stratum.session import read_source
@@ -115,7 +116,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame,
     A text reaches the driver as at most ``BUCKETS`` counters, whatever its
     length.  Without labelled texts every score is 0.5.
     """
-    bags = (labelled_sample(docs, labels, "quality", max_per_class)
+    bags = (labelled_sample(in_small_batches(docs), labels, "quality", max_per_class)
             .select("doc_id", "text", "label")
             .mapInArrow(_bags, "doc_id long, label int, buckets binary, counts binary")
             .toPandas().sort_values("doc_id", kind="stable"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from stratum.llm.grouping import in_small_batches
 from stratum.llm.hashing import (FOLDED_CODES, PUNCTUATION, prefix_hash, span_hash, text_blocks,
                                  text_bytes)
 from stratum.llm.labelled import FOLDS, HELD_OUT_FOLD, fold, labelled_sample
@@ -136,7 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
     ``MAX_GRAMS`` n-grams, the most frequent, reach the driver.  The last third
     fits the logistic curve.  Without labelled texts every score is 0.5.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_per_class)
+    sample = labelled_sample(in_small_batches(docs), labels, "toxic", max_per_class)
     calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
     grams = (sample.where(~calibration).select("text", "label")
              .mapInArrow(_count_grams, "gram long, context long, toxic long, ordinary long")
