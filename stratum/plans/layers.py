@@ -97,22 +97,30 @@ def bronze_changes(pending: DataFrame, stored: DataFrame | None) -> DataFrame:
             .unionByName(keyless_inserts(keyless, BATCH, landing_time)))
 
 
-def merge_into_bronze(bronze: LayerTable, landed: DataFrame,
-                      newest: int | None = None) -> int | None:
-    """Apply every landed batch newer than bronze's version; returns the version.
+def new_batches(bronze: LayerTable, ids: list[int]) -> list[int]:
+    """The batches that bronze has not applied yet, ascending.
 
-    ``newest`` is the highest batch id landed, when the caller knows it.
+    Raises if one of them is older than bronze's version: later batches may
+    have replaced its rows, so it can neither be merged in place nor skipped.
     """
     current = bronze.version()
-    pending = landed if current is None else landed.where(F.col(BATCH) > F.lit(current))
-    if newest is None:
-        newest = pending.agg(F.max(BATCH)).first()[0]
-    elif current is not None and newest <= current:
-        newest = None
-    if newest is None:
-        return current
-    bronze.commit(bronze_changes(pending, bronze.read()), int(newest))
-    return int(newest)
+    new = sorted(set(ids) - bronze.applied_batches())
+    late = [b for b in new if current is not None and b <= current]
+    if late:
+        raise ValueError(f"batches {late} were delivered after batch {current} had been applied")
+    return new
+
+
+def merge_into_bronze(bronze: LayerTable, landed: DataFrame, ids: list[int] | None = None) -> int | None:
+    """Apply every landed batch that bronze has not applied yet; returns the version.
+
+    ``ids`` are the landed batches, when the caller knows them.
+    """
+    new = new_batches(bronze, batch_ids(landed) if ids is None else ids)
+    if not new:
+        return bronze.version()
+    pending = landed.where(F.col(BATCH).isin(new))
+    return bronze.commit(bronze_changes(pending, bronze.read()), new[-1], batches=new)
 
 
 # ---------------------------------------------------------------------------
@@ -216,7 +224,8 @@ def run_layers(spark: SparkSession, batches: DataFrame, root: str,
     ``runs`` groups batch ids (default: one batch per run, ascending).  Each
     run lands its batches, merges them into bronze, then promotes silver and
     gold up to its newest batch.  Batches a layer already applied are skipped,
-    so rerunning after a stop completes the work without repeating it.  A
+    so rerunning after a stop completes the work without repeating it; a batch
+    that arrives after a newer one was applied raises an error.  A
     failing layer raises before any later layer runs.
     """
     layers = HousingLayers(spark, root, dataset)
@@ -228,11 +237,10 @@ def run_layers(spark: SparkSession, batches: DataFrame, root: str,
         if not run:
             continue
         last = max(run)
-        bv = layers.bronze.version()
-        if bv is None or last > bv:
-            todo = [b for b in run if bv is None or b > bv]
+        todo = new_batches(layers.bronze, run)
+        if todo:
             landed = land(layers, batches.where(F.col(BATCH).isin(todo)), todo)
-            merge_into_bronze(layers.bronze, landed, newest=max(todo))
+            merge_into_bronze(layers.bronze, landed, todo)
         if stop >= 1:
             promote_to_silver(layers.bronze, layers.silver, upto=last)
         if stop >= 2:

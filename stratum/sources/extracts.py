@@ -31,8 +31,8 @@ from stratum.operators.joins import lookup_join
 
 STANDARD_COLUMNS = ("id", *MEASURES)
 
-# Split on commas that have an even number of double quotes after them.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that separates fields while a line is split.
+FIELD_END = "\u0001"
 # Optional sign, digits, optional point followed by digits.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -52,6 +52,17 @@ def _strip_line(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, "\r$", ""), "^\ufeff", "")
 
 
+def split_fields(line: Column) -> Column:
+    """Split on commas outside double quotes, in one pass over the line.
+
+    Text after an odd number of quotes is quoted; a quote that is never closed
+    quotes the rest of the line.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.translate(piece, ",", FIELD_END)).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), FIELD_END, -1)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: header text and its normalised column names."""
     text = _strip_line(F.col("line"))
@@ -86,7 +97,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     joined = lookup_join(lines, headers, ["file_name"], "left", salt_cols=["file_name", "line_no"])
     body = _strip_line(F.col("line"))
     split = joined.select("file_name", "line_no", "line", "_header", "_names",
-                          body.alias("_body"), F.split(body, FIELD_SPLIT, -1).alias("_fields"))
+                          body.alias("_body"), split_fields(body).alias("_fields"))
     fields, names = F.col("_fields"), F.col("_names")
     raw = split.select(
         "file_name", "line_no", "line", "_header", "_body",

@@ -165,17 +165,34 @@ class LayerTable:
         return apply_changes(base, changes, self.key)
 
     # -- writes -------------------------------------------------------------
+    def applied_batches(self) -> set[int]:
+        """Ids of the batches that committed versions contain."""
+        committed = set(self.versions())
+        lines = (read_marker(self.spark, f"{self.base}/_batches.txt") or "").splitlines()
+        runs = (line.split(":") for line in lines)
+        return {int(b) for version, ids in runs if int(version) in committed for b in ids.split(",")}
+
+    def _remember_batches(self, version: int, ids: list[int]) -> None:
+        """Note a run's batches; the note counts once the version is committed."""
+        path, committed = f"{self.base}/_batches.txt", set(self.versions())
+        lines = [line for line in (read_marker(self.spark, path) or "").splitlines()
+                 if int(line.split(":")[0]) in committed]
+        write_marker(self.spark, path, "\n".join([*lines, f"{version}:{','.join(map(str, ids))}"]))
+
     def commit(self, changes: DataFrame, version: int,
-               snapshot: DataFrame | None = None) -> int:
+               snapshot: DataFrame | None = None, batches: list[int] | None = None) -> int:
         """Record one run: write ``changes`` (partitioned by ``_commit_version``),
         then the snapshot of ``version``, then point the catalog at it.
 
         Without an explicit ``snapshot`` it is built from the previous snapshot
-        and the change files just written.
+        and the change files just written.  ``batches`` are the ids of the
+        delivered batches that the run applies.
         """
         previous = self.version()
         if previous is not None and version <= previous:
             raise ValueError(f"version {version} is not after committed version {previous}")
+        if batches:
+            self._remember_batches(version, batches)
         if self.change_feed:
             self._remember_schema(changes.schema)
             (changes.write.mode("overwrite")

@@ -61,3 +61,13 @@ def test_lines_partition_into_accepted_rejected_skipped(spark, small):
     summary = file_validation_summary(classify_lines(lines))
     assert summary.where("total_lines != accepted + rejected + skipped").count() == 0
     assert summary.agg(F.sum("total_lines")).first()[0] == lines.count()
+
+
+def test_stray_quotes_and_very_many_quotes(spark):
+    # Invented lines with quotes where none belong.
+    row = "1,-120.5,35.0,20,100,20,50,10,3.5,100000"
+    files = {"a.csv": [HEADER + ",remark", row + ',6" pipe', row[:-6] + '"100000,x', row + "," + '"' * 12000]}
+    reasons = {r.line_no: (r._status, r.reason) for r in classify_lines(lines_frame(spark, files)).collect()}
+    assert reasons[2] == ("accepted", None)
+    assert reasons[3][0] == "rejected"
+    assert reasons[4] == ("accepted", None)

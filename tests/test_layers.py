@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.plans import batches as B
@@ -65,3 +66,13 @@ def test_layer_feed_equals_whole_history_feed(spark, small):
     ids = batch_ids(rows)
     layers = run_layers(spark, rows, work_folder(spark, "feed"), runs=[ids[:1], ids[1:]], until="bronze")
     assert same(layers.bronze.read_changes().select(*B.FEED_COLUMNS), B.bronze_feed(rows))
+
+
+def test_a_batch_delivered_after_a_newer_one_is_never_skipped(spark, small):
+    rows = read_source(spark, small, "housing_batches")
+    root = work_folder(spark, "late")
+    run_layers(spark, rows, root, runs=[[1], [3]], until="bronze")
+    with pytest.raises(ValueError, match=r"\[2\]"):
+        run_layers(spark, rows, root, runs=[[2]], until="bronze")
+    layers = run_layers(spark, rows, root, runs=[[1, 3]], until="bronze")
+    assert layers.bronze.versions() == [1, 3] and layers.bronze.applied_batches() == {1, 3}
