@@ -26,7 +26,6 @@ FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
 WORD_SHARE = 5e-7
 NGRAM_SHARE = 1e-6
-MAX_NGRAMS = 1_000_000
 CHUNK_TOKENS = 4_000_000
 TEXTS_AT_ONCE = 1000
 END = np.uint64(0x5851F42D4C957F2D)
@@ -69,9 +68,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ngram_counts(texts: DataFrame, words: np.ndarray, chosen: dict[int, np.ndarray] | None) -> DataFrame:
     """Counts of n-grams of vocabulary words: (size, ngram, n).
 
-    With ``chosen``, exact counts of those n-grams.  Without, the n-grams that
-    hold the wanted share of the tokens in some chunk; one that holds it
-    overall must hold it in a chunk.
+    With ``chosen``, exact counts of those n-grams.  Without, each chunk leaves
+    out the n-grams that hold less than half the wanted share of its tokens.
+    What is left out of an n-gram is then less than half the wanted share of all
+    tokens, so one that holds the share keeps a count of at least half of it.
     """
     vocabulary = NgramTrie(words, [], [], [])
 
@@ -82,7 +82,7 @@ def _ngram_counts(texts: DataFrame, words: np.ndarray, chosen: dict[int, np.ndar
             for size, parts in held.items():
                 keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
                 if chosen is None:
-                    often = counts >= NGRAM_SHARE * total
+                    often = counts >= NGRAM_SHARE / 2 * total
                     keys, counts = keys[often], counts[often]
                 yield pa.RecordBatch.from_pydict({"size": pa.array([size] * len(keys), pa.int32()),
                                                   "ngram": keys, "n": counts})
@@ -116,6 +116,13 @@ def _ngram_counts(texts: DataFrame, words: np.ndarray, chosen: dict[int, np.ndar
             .groupBy("size", "ngram").agg(F.sum("n").alias("n")))
 
 
+def _by_size(ngrams: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and counts per n-gram size.  A minimum share of all tokens bounds the rows."""
+    table = ngrams.toArrow().sort_by("ngram")
+    size, key, n = (table[column].to_numpy() for column in ("size", "ngram", "n"))
+    return {k: (key[size == k], n[size == k]) for k in (2, 3)}
+
+
 def _log10(x: np.ndarray) -> np.ndarray:
     return np.log10(np.maximum(x, 1e-16))
 
@@ -167,17 +174,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = stored(training.mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= WORD_SHARE * total).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    frequent = counts.where(F.col("n") >= WORD_SHARE * total).toArrow()
+    words = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words, often = words[order], frequent["n"].to_numpy(np.int64)[order]
-
-    likely = (_ngram_counts(training, words, None)
-              .orderBy(F.desc("n"), "size", "ngram").limit(MAX_NGRAMS).toPandas())
-    chosen = {size: np.sort(likely["ngram"][likely["size"] == size].to_numpy(np.int64)) for size in (2, 3)}
-    exact = _ngram_counts(training, words, chosen).toPandas().sort_values("ngram")
-    ngrams = {size: tuple(exact[column][exact["size"] == size].to_numpy(np.int64) for column in ("ngram", "n"))
-              for size in (2, 3)}
+    words, often = words[order], frequent["n"].to_numpy()[order]
+
+    chosen = {size: keys for size, (keys, _) in
+              _by_size(_ngram_counts(training, words, None).where(F.col("n") >= NGRAM_SHARE / 2 * total)).items()}
+    ngrams = _by_size(_ngram_counts(training, words, chosen).where(F.col("n") >= NGRAM_SHARE * total))
     trie = spark.sparkContext.broadcast(build_trie(words, often, total, ngrams).to_buffer())
     base_of = np.log10((often + 1) / (total + distinct + 1))
 
