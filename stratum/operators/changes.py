@@ -103,6 +103,7 @@ def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, how: str) -> D
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
+_LONG_DIGITS, _MAX_DIGITS = 20, 38
 
 
 def _common_type(a: T.DataType, b: T.DataType, name: str) -> T.DataType:
@@ -114,6 +115,12 @@ def _common_type(a: T.DataType, b: T.DataType, name: str) -> T.DataType:
         return a
     if isinstance(a, _INTEGRAL) and isinstance(b, _INTEGRAL):
         return T.LongType()
+    if isinstance(a, _INTEGRAL + (T.DecimalType,)) and isinstance(b, _INTEGRAL + (T.DecimalType,)):
+        sizes = [(t.precision - t.scale, t.scale) if isinstance(t, T.DecimalType) else (_LONG_DIGITS, 0)
+                 for t in (a, b)]
+        whole, scale = (max(digits) for digits in zip(*sizes))
+        if whole + scale <= _MAX_DIGITS:
+            return T.DecimalType(whole + scale, scale)
     if isinstance(a, _INTEGRAL + _FRACTIONAL + (T.DecimalType,)) and \
             isinstance(b, _INTEGRAL + _FRACTIONAL + (T.DecimalType,)):
         return T.DoubleType()

@@ -24,8 +24,8 @@ from stratum.functions.labels import (
     AGE_COLUMN, REGION_COLUMN, age_band, enrich_housing, region,
 )
 from stratum.operators.changes import (
-    CHANGE_COLUMNS, COMMIT_TIMESTAMP, COMMIT_VERSION, change_pairs, drop_preimages,
-    keep_last_deliveries, keyless_inserts, last_per_key, pairs_to_changes, unchanged_pair,
+    CHANGE_COLUMNS, CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, PREIMAGE, change_pairs,
+    drop_preimages, keep_last_deliveries, keyless_inserts, last_per_key, pairs_to_changes, unchanged_pair,
 )
 from stratum.operators.summary import (
     GOLD_COLUMNS, GOLD_KEYS, change_sign, counter_history, group_summary, history_per_version,
@@ -44,6 +44,7 @@ SILVER_COLUMNS = (*BATCH_COLUMNS, AGE_COLUMN, REGION_COLUMN)
 FEED_COLUMNS = (*BATCH_COLUMNS, *CHANGE_COLUMNS)
 SILVER_FEED_COLUMNS = (*SILVER_COLUMNS, *CHANGE_COLUMNS)
 COMPARED = (KEY, *MEASURES)
+SINCE = datetime(2024, 3, 20, tzinfo=timezone.utc)
 
 
 def housing_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +141,42 @@ def changes_after_batch(spark: SparkSession, folder: str, last: int = 20) -> Dat
     return layers.bronze.read_changes(after=last).select(*FEED_COLUMNS)
 
 
+def changes_since_time(spark: SparkSession, folder: str, since: datetime = SINCE) -> DataFrame:
+    """Stored bronze change rows committed at or after ``since`` (inclusive)."""
+    layers = _layers(spark, folder, "bronze", "bronze-since")
+    return layers.bronze.read_changes(since=since).select(*FEED_COLUMNS)
+
+
+def net_differences(changes: DataFrame) -> DataFrame:
+    """Districts that a span of silver change rows added or altered, old beside new.
+
+    Old values are those before a district's first change row, new values those
+    after its last one, so a district that changed and changed back is left
+    out, as are deleted districts and rows without an id.
+    """
+    shown = (AGE_COLUMN, REGION_COLUMN, "population", "median_house_value")
+    row = F.struct(F.col(CHANGE_TYPE).alias("type"), *dict.fromkeys((*shown, *MEASURES)))
+    place = F.struct(COMMIT_VERSION, F.col(CHANGE_TYPE) != PREIMAGE)
+    ends = changes.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.min_by(row, place).alias("old"), F.max_by(row, place).alias("new"))
+    added = F.col("old.type") == INSERT
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{m}").eqNullSafe(F.col(f"new.{m}")), F.lit(m)) for m in MEASURES]))
+    return (ends.where(F.col("new.type") != DELETE)
+            .withColumn("differing", F.when(~added, differing))
+            .where(added | (F.size("differing") > 0))
+            .select(KEY, F.when(added, "added").otherwise("altered").alias("change"), "differing",
+                    *[column for name in shown for column in (
+                        F.when(~added, F.col(f"old.{name}")).alias(f"old_{name}"),
+                        F.col(f"new.{name}").alias(f"new_{name}"))]))
+
+
+def silver_diff_since_time(spark: SparkSession, folder: str, since: datetime = SINCE) -> DataFrame:
+    """What changed in silver since a given time, from its stored change rows."""
+    layers = _layers(spark, folder, "silver", "silver-since")
+    return net_differences(layers.silver.read_changes(since=since))
+
+
 def bronze_as_of_version(spark: SparkSession, folder: str, version: int = 15) -> DataFrame:
     """Bronze as it stood after ``version``, rebuilt from the stored history
     once every batch has been applied."""
@@ -176,14 +213,6 @@ def net_changes_without_preimages(spark: SparkSession, folder: str) -> DataFrame
     return drop_preimages(bronze_feed(housing_batches(spark, folder)))
 
 
-def changes_since_time(spark: SparkSession, folder: str,
-                       since: datetime = datetime(2024, 3, 20, tzinfo=timezone.utc)) -> DataFrame:
-    """Bronze change rows committed at or after ``since`` (inclusive)."""
-    feed = bronze_feed(housing_batches(spark, folder))
-    bound = F.timestamp_seconds(F.lit(int(since.timestamp())))
-    return feed.where(F.col(COMMIT_TIMESTAMP) >= bound)
-
-
 def skip_unchanged_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze change rows without update pairs of rows resent unchanged."""
     return bronze_feed(housing_batches(spark, folder), skip_unchanged=True)

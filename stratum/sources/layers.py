@@ -4,6 +4,7 @@ Layout of one table::
 
     <root>/<layer>/<dataset>/changes/_commit_version=<n>/   change rows of version n
     <root>/<layer>/<dataset>/snapshot/v=<n>/                all rows after version n
+    <root>/<layer>/<dataset>/commits/<n>.json               notice of committed version n
 
 A run writes its change rows first, then builds the new snapshot from the
 previous snapshot and the change files it just wrote, so both always agree.
@@ -11,6 +12,7 @@ The snapshot's ``_SUCCESS`` marker is the commit point: readers only see
 versions with a committed snapshot, and a run that stopped half way simply
 rewrites its own uncommitted folders when started again.  A new snapshot
 folder per version means no job ever overwrites a folder its own plan reads.
+Streams follow the notices, so they never meet change rows of a stopped run.
 
 The table is also registered in the session catalog as ``<layer>.<dataset>``
 (an external Parquet table over the newest snapshot) with a table property
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +113,7 @@ class LayerTable:
         self.base = f"{root.rstrip('/')}/{layer}/{self.dataset}"
         self.snapshot_root = f"{self.base}/snapshot"
         self.changes_root = f"{self.base}/changes"
+        self.commits_root = f"{self.base}/commits"
         self.identifier = table_identifier(layer, self.dataset)
         self._registered = False
 
@@ -138,18 +142,41 @@ class LayerTable:
                 return None
         return self.spark.read.parquet(self.snapshot_path(version))
 
-    def read_changes(self, after: int | None = None, upto: int | None = None) -> DataFrame | None:
-        """Committed change rows with ``after < _commit_version <= upto``.
+    def read_changes(self, after: int | None = None, upto: int | None = None,
+                     since: datetime | None = None) -> DataFrame | None:
+        """Committed change rows with ``after < _commit_version <= upto``, and
+        with a commit time of ``since`` or later.
 
         ``upto`` defaults to the newest committed version, so rows of a run
         that has not committed are never seen.  The version bounds are
         partition filters: only the change folders in range are listed and read.
+        ``since`` sets such a bound too, from the newest time of each version.
         """
         current = self.version()
         if current is None:
             return None
         upto = current if upto is None else min(upto, current)
-        return self.read_changes_uncommitted(after, upto)
+        if since is None:
+            return self.read_changes_uncommitted(after, upto)
+        micros = int(since.timestamp()) * 1_000_000 + since.microsecond
+        recent = [v for v, newest in self._commit_times().items() if newest >= micros]
+        before = min(recent, default=upto + 1) - 1
+        changes = self.read_changes_uncommitted(before if after is None else max(after, before), upto)
+        return None if changes is None else changes.where(
+            F.col(COMMIT_TIMESTAMP) >= F.timestamp_micros(F.lit(micros)))
+
+    def _commit_times(self) -> dict[int, int]:
+        """Newest commit time of each version, in microseconds since 1970."""
+        lines = (read_marker(self.spark, f"{self.base}/_times.txt") or "").splitlines()
+        return {int(version): int(micros) for version, micros in (line.split(":") for line in lines)}
+
+    def _remember_times(self, written: DataFrame) -> None:
+        """Note the commit times of a run's versions (one row per version reaches the driver)."""
+        times = self._commit_times() | {
+            version: micros for version, micros in written.groupBy(COMMIT_VERSION).agg(
+                F.unix_micros(F.max(COMMIT_TIMESTAMP))).collect() if micros is not None}
+        write_marker(self.spark, f"{self.base}/_times.txt",
+                     "\n".join(f"{version}:{micros}" for version, micros in sorted(times.items())))
 
     def read_as_of(self, version: int) -> DataFrame | None:
         """The table as it stood after ``version``, rebuilt from stored history:
@@ -199,6 +226,8 @@ class LayerTable:
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(COMMIT_VERSION)
                 .parquet(self.changes_root))
+            if COMMIT_TIMESTAMP in changes.columns:
+                self._remember_times(self.read_changes_uncommitted(previous, version))
         if snapshot is None:
             if self.change_feed:
                 written = self.read_changes_uncommitted(previous, version)
@@ -207,9 +236,24 @@ class LayerTable:
             base = self.read(previous) if previous is not None else None
             snapshot = apply_changes(base, written, self.key) if written is not None else base
         snapshot.write.mode("overwrite").parquet(self.snapshot_path(version))
+        self.announce()
         self.register(version)
         return version
 
+    def announce(self) -> None:
+        """Write a notice for each committed version that has none yet.
+
+        A notice appears whole or not at all.  One that a stopped run still
+        owes is written by the next call.
+        """
+        known = set(list_children(self.spark, self.commits_root))
+        for version in self.versions():
+            name = f"{version:010d}.json"
+            if name not in known:
+                write_marker(self.spark, f"{self.commits_root}/_{name}", json.dumps({"version": version}))
+                fs, draft = _fs_path(self.spark, f"{self.commits_root}/_{name}")
+                fs.rename(draft, _fs_path(self.spark, f"{self.commits_root}/{name}")[1])
+
     def _remember_schema(self, schema: T.StructType) -> None:
         """Record the change-row schema (a superset of every older one, since
         schemas only gain columns), so readers need no schema inference."""
@@ -253,6 +297,11 @@ class LayerTable:
                       f"LOCATION '{location}'")
             self._registered = True
         spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION '{location}'")
+        listed = {name.lower() for name in spark.table(self.identifier).columns}
+        added = [f"`{field.name}` {field.dataType.simpleString()}"
+                 for field in self.read(version).schema if field.name.lower() not in listed]
+        if added:
+            spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({', '.join(added)})")
         flag = "true" if self.change_feed else "false"
         spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES "
                   f"('stratum.changeFeed' = '{flag}', 'stratum.version' = '{version}', "

@@ -84,3 +84,11 @@ def test_align_schemas_types_and_case(spark):
     bad = spark.createDataFrame([("x",)], "a string")
     with pytest.raises(TypeError):
         align_schemas(left, bad)
+
+
+def test_decimals_stay_decimal_when_schemas_are_aligned(spark):
+    left = spark.sql("select cast(1.25 as decimal(20,2)) a, cast(1 as decimal(5,4)) b, 1.5d c")
+    right = spark.sql("select cast(2.5 as decimal(18,3)) a, 7L b, cast(2 as decimal(9,1)) c")
+    both = align_schemas(left, right)
+    assert [frame.dtypes for frame in both] == [
+        [("a", "decimal(21,3)"), ("b", "decimal(24,4)"), ("c", "double")]] * 2

@@ -1,3 +1,5 @@
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,45 @@ def test_a_batch_delivered_after_a_newer_one_is_never_skipped(spark, small):
         run_layers(spark, rows, root, runs=[[2]], until="bronze")
     layers = run_layers(spark, rows, root, runs=[[1, 3]], until="bronze")
     assert layers.bronze.versions() == [1, 3] and layers.bronze.applied_batches() == {1, 3}
+
+
+def test_changes_since_a_time_read_recent_versions_only(spark, small):
+    rows = read_source(spark, small, "housing_batches").where("batch_id <= 6")
+    layers = run_layers(spark, rows, work_folder(spark, "since"), runs=[[1], [2, 3, 4, 5, 6]], until="bronze")
+    since = datetime(2024, 3, 4, 23, tzinfo=timezone.utc)
+    recent = layers.bronze.read_changes(since=since)
+    assert same(recent, layers.bronze.read_changes(after=3))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "_commit_version" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "> 3" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert layers.bronze.read_changes(since=datetime(2030, 1, 1, tzinfo=timezone.utc)).isEmpty()
+
+
+def test_silver_differences_equal_a_comparison_of_two_tables(spark, small):
+    rows = read_source(spark, small, "housing_batches")
+    old, new = (
+        {row.id: row.asDict() for row in B.final_silver(part).where("id is not null").collect()}
+        for part in (rows.where("landed_at < timestamp'2024-03-20'"), rows))
+    text = lambda row: [str(row[m]) for m in B.MEASURES]
+    expected = {}
+    for key, row in new.items():
+        if key not in old:
+            expected[key] = ("added", None, None, row["age"])
+        elif text(old[key]) != text(row):
+            names = [m for m, a, b in zip(B.MEASURES, text(old[key]), text(row)) if a != b]
+            expected[key] = ("altered", names, old[key]["age"], row["age"])
+    found = {row.id: (row.change, row.differing, row.old_age, row.new_age)
+             for row in B.silver_diff_since_time(spark, small).collect()}
+    assert found == expected and {kind for kind, *_ in found.values()} == {"added", "altered"}
+
+
+def test_a_column_added_later_shows_in_the_catalog(spark, small):
+    rows = read_source(spark, small, "housing_batches").where("batch_id <= 2")
+    root = work_folder(spark, "added")
+    run_layers(spark, rows, root, "with_added_column", [[1]], "bronze")
+    wider = rows.withColumn("surveyor", F.lit("A"))
+    layers = run_layers(spark, wider, root, "with_added_column", [[2]], "bronze")
+    listed = spark.table("bronze.with_added_column")
+    assert same(listed, layers.bronze.read())
+    assert listed.where("batch_id = 1 and surveyor is not null").isEmpty()
+    assert not listed.where("surveyor = 'A'").isEmpty()
