@@ -92,9 +92,13 @@ def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, how: str) -> D
     since it derives from the pruned batch or change files - is within
     ``spark.sql.autoBroadcastJoinThreshold``, so the stored table is
     filtered in place without a shuffle; larger key sets are joined by a
-    shuffled sort-merge join instead.
+    shuffled sort-merge join instead.  Rows without a key match nothing and
+    stay out of the join, where they would all meet in one task.
     """
-    return table.join(keys, key, how).select(*table.columns)
+    joined = table.where(F.col(key).isNotNull()).join(keys, key, how).select(*table.columns)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(table.where(F.col(key).isNull()))
 
 
 # ---------------------------------------------------------------------------

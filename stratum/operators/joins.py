@@ -9,34 +9,37 @@ from pyspark.sql import functions as F
 
 from stratum.operators.changes import assert_unique_keys
 
-# Largest lookup side (rows) that is broadcast; beyond it the join is salted.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest lookup side (bytes as text) that is broadcast; beyond it the join is salted.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 32
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
+def measured_bytes(small: DataFrame) -> int:
+    """Size of a frame's values as text, plus eight bytes each (one aggregate)."""
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
+                 for c in small.columns), F.lit(0).cast("bigint"))
+    return small.agg(F.sum(width)).first()[0] or 0
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                salt_cols: Sequence[str] = (), max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], salt_cols: Sequence[str],
+                how: str = "inner", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Join a large frame to a lookup frame with unique ``on`` keys.
 
-    The lookup side is broadcast only after its row count is checked against
-    ``max_broadcast_rows``.  Beyond that bound the large side is salted by a
-    deterministic hash of ``salt_cols`` and the lookup side is replicated once
-    per salt with ``explode(sequence(...))``, so a hot key is spread over
-    ``salt_buckets`` tasks instead of one.
+    The lookup side is broadcast only after its size is checked against
+    ``max_broadcast_bytes``.  Beyond that bound the large side is salted by a
+    hash of ``salt_cols`` and the lookup side is replicated once per salt, so
+    a hot or null key is spread over ``salt_buckets`` tasks instead of one.
+    ``salt_cols`` must tell the rows of one key apart.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     on = list(on)
-    if fits_broadcast(small, max_broadcast_rows):
+    if set(salt_cols) <= set(on):
+        raise ValueError("salt_cols must tell the rows of one key apart")
+    if measured_bytes(small) <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
-    cols = list(salt_cols) or on
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salt_buckets)))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")
 
@@ -47,13 +50,15 @@ def flatten_one_to_one(left: DataFrame, right: DataFrame, left_key: str, right_k
 
     Both sides must be unique on their non-null key, which is checked first,
     so the join can neither drop nor repeat a left row.  A null key never
-    matches.
+    matches; such rows stay out of the join.
     """
     assert_unique_keys(left, [left_key], "left side")
     assert_unique_keys(right, [right_key], "right side")
     r = right.select(F.col(right_key).alias("_rk"), *columns)
-    joined = left.join(r, F.col(left_key) == F.col("_rk"), "left")
-    return joined.drop("_rk")
+    joined = left.where(F.col(left_key).isNotNull()).join(r, F.col(left_key) == F.col("_rk"), "left")
+    keyless = left.where(F.col(left_key).isNull()).select(
+        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in columns])
+    return joined.drop("_rk").unionByName(keyless)
 
 
 def remove_sensitive(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -50,7 +50,7 @@ def district_county_validation(spark: SparkSession, folder: str) -> DataFrame:
     reg = districts(spark, folder).select(
         "district_id", "county_code", clean_code("county_code").alias("clean_code"))
     names = counties(spark, folder).select(F.col("county_code").alias("clean_code"), "county_name")
-    joined = lookup_join(reg, names, ["clean_code"], "left")
+    joined = lookup_join(reg, names, ["clean_code"], ["district_id"], "left")
     status = (F.when(F.col("clean_code").isNull() | (F.col("clean_code") == ""), F.lit("missing"))
                .when(F.col("county_name").isNotNull(), F.lit("ok"))
                .otherwise(F.lit("unknown")))
@@ -78,7 +78,7 @@ def county_population_summary(spark: SparkSession, folder: str) -> DataFrame:
     with_code = bronze.select("id", "population").join(reg, "id", "left")
     names = counties(spark, folder).select(F.col("county_code").alias("_code"), "county_name",
                                            F.col("county_code").alias("_known"))
-    matched = lookup_join(with_code, names, ["_code"], "left")
+    matched = lookup_join(with_code, names, ["_code"], ["id"], "left")
     return matched.groupBy(F.col("_known").alias("county_code"), "county_name").agg(
         F.count(F.lit(1)).alias("districts"),
         F.sum("population").alias("s_population"))

@@ -16,13 +16,13 @@ trailing carriage return ignored).  Every later line is classified:
 All of it is built-in column expressions (regex split, ``transform``,
 ``array_position``), so parsing runs inside whole-stage codegen.  The header
 of each file is attached with :func:`lookup_join`, which broadcasts the
-headers only after checking their count and otherwise salts the join, so one
+headers only after checking their size and otherwise salts the join, so one
 huge file never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,26 @@ def split_fields(line: Column) -> Column:
     return F.split(F.array_join(pieces, '"'), FIELD_END, -1)
 
 
+def read_uploads(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Lines ``(file_name, line_no, line)`` of the CSV files in an upload folder.
+
+    The folder has one sub-folder ``file_name=<name>`` per file; with ``names``
+    only those files are read.  A large file is read in splits.  Each row knows
+    its split and its place there, so the numbers of rows in earlier splits
+    give its line number.
+    """
+    raw = (spark.read.schema("line string, file_name string").option("lineSep", "\n").text(folder)
+           .select("file_name", "line", F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_place")))
+    if names is not None:
+        raw = raw.where(F.col("file_name").isin(names))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("file_name", "_split").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    return raw.join(splits, ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_no"), "line")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: header text and its normalised column names."""
     text = _strip_line(F.col("line"))
@@ -94,7 +114,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     instead of letting the optimizer re-expand the parse inside each filter.
     """
     headers = file_headers(lines)
-    joined = lookup_join(lines, headers, ["file_name"], "left", salt_cols=["file_name", "line_no"])
+    joined = lookup_join(lines, headers, ["file_name"], ["line_no"], "left")
     body = _strip_line(F.col("line"))
     split = joined.select("file_name", "line_no", "line", "_header", "_names",
                           body.alias("_body"), split_fields(body).alias("_fields"))
@@ -137,12 +157,6 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "reason")
 
 
-def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected lines) of uploaded extract lines."""
-    classified = classify_lines(lines)
-    return accepted_rows(classified), rejected_lines(classified)
-
-
 def file_validation_summary(classified: DataFrame) -> DataFrame:
     """Per file: total, accepted, rejected and skipped line counts."""
     s = F.col("_status")

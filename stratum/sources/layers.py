@@ -226,15 +226,14 @@ class LayerTable:
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(COMMIT_VERSION)
                 .parquet(self.changes_root))
+            # a first run without changes leaves nothing to read back
+            stored = self.read_changes_uncommitted(previous, version)
+            changes = changes if stored is None else stored
             if COMMIT_TIMESTAMP in changes.columns:
-                self._remember_times(self.read_changes_uncommitted(previous, version))
+                self._remember_times(changes)
         if snapshot is None:
-            if self.change_feed:
-                written = self.read_changes_uncommitted(previous, version)
-            else:
-                written = changes
             base = self.read(previous) if previous is not None else None
-            snapshot = apply_changes(base, written, self.key) if written is not None else base
+            snapshot = apply_changes(base, changes, self.key)
         snapshot.write.mode("overwrite").parquet(self.snapshot_path(version))
         self.announce()
         self.register(version)
