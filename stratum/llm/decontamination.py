@@ -2,9 +2,9 @@
 
 Items and documents become templates: numbers, names and units of measure turn
 into typed placeholders.  Five-word windows of both are joined by hash.  A
-document leaks an item if it has at least three quarters of its windows with
-slots filled consistently, one value of the item always standing for the same
-value in the document.
+document leaks an item if one place of it has at least three quarters of the
+item's windows with slots filled consistently, one value of the item always
+standing for the same value there.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ NUMBER, NAME, UNIT = mix(np.arange(101, 104, dtype=np.uint64))
 
 
 def template_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash the template windows of texts, in blocks: row, place, window hash, slot values.
+    """Hash the template windows of texts, in blocks: row, place in the text, window hash, slot values.
 
     Words are runs of letters, digits and non-ASCII characters.  A word with a
     digit is a number; a capital within a sentence makes a name.  Windows with
@@ -49,7 +49,7 @@ def template_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray,
     values are 0 for plain words.
     """
     data, offsets = text_bytes(column)
-    seen = 0
+    text, seen = -1, 0
     for first, _, part, ends in text_blocks(data, offsets):
         word = ~PUNCTUATION[part]
         opens, closes = word.copy(), word.copy()
@@ -81,9 +81,10 @@ def template_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray,
             plain += ~slot[k:k + size]
         chosen = np.flatnonzero((row[:size] == row[WINDOW - 1:]) & (plain >= LITERALS))
         values = np.where(slot, value | np.uint64(1), np.uint64(0)).view(np.int64)
-        yield (row[chosen] + first, chosen + seen, window[chosen].view(np.int64),
+        place = chosen - np.searchsorted(row, row[chosen]) + (seen if first == text else 0)
+        yield (row[chosen] + first, place, window[chosen].view(np.int64),
                values[chosen[:, None] + np.arange(WINDOW)])
-        seen += len(start)
+        text, seen = first, len(start) + (seen if first == text else 0)
 
 
 def _windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -108,40 +109,53 @@ def _windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark items: (doc_id, item_id, coverage, changed).
 
-    ``coverage`` is the share of the item's windows found; ``changed`` tells
-    whether any slot holds another value than in the item.  Items with fewer
-    than five words, or hardly any plain ones, have no windows and never match;
-    null and empty texts leak nothing.  Only doc_id, item_id and text are used.
-    Documents are first held against a bit map of fixed size, whatever the
-    number of items; the join decides.
+    A document can hold an item several times, each time with other values, so
+    every occurrence is judged by itself; the fullest one is returned, an
+    unchanged one first.  ``coverage`` is the share of the item's windows found
+    there; ``changed`` tells whether any slot holds another value than in the
+    item.  Items with fewer than five words, or hardly any plain ones, have no
+    windows and never match; null and empty texts leak nothing.  Only doc_id,
+    item_id and text are used.  Documents are first held against a bit map of
+    fixed size, whatever the number of items; the join decides.
     """
     items = _windows(benchmark, "item_id").dropDuplicates(["item_id", "place", "window"])
     low_bits = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[items.select(low_bits.alias("bits")).distinct().toPandas()["bits"].to_numpy(np.int64)] = True
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("size"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("size"),
+                                         (F.max("place") + WINDOW).alias("words"))
 
+    # Windows of one occurrence have about the same distance from their place in the item.  Distances are
+    # cut into ranges as long as the item, twice and half a range apart, so that no occurrence is cut in both.
     found = _windows(in_small_batches(docs), "doc_id", wanted).withColumnsRenamed({"place": "at", "slots": "filled"})
-    matched = found.join(items, "window").select(
-        "doc_id", "item_id", "window", "at",
-        F.filter(F.arrays_zip("slots", "filled"), lambda x: x["slots"] != 0).alias("pairs"))
-    plain = matched.where(F.size("pairs") == 0).select("doc_id", "item_id", "window", F.lit(False).alias("changed"))
-
-    slots = matched.where(F.size("pairs") > 0).select("doc_id", "item_id", "window", "at", F.explode("pairs").alias("pair"))
-    votes = slots.groupBy("doc_id", "item_id", "pair.slots", "pair.filled").agg(F.count("*").alias("n"))
-    usual = votes.groupBy("doc_id", "item_id", "slots").agg(F.max(F.struct("n", "filled"))["filled"].alias("usual"))
-    held = (slots.select("doc_id", "item_id", "window", "at", "pair.slots", "pair.filled")
-            .join(usual, ["doc_id", "item_id", "slots"])
-            .groupBy("doc_id", "item_id", "window", "at")
+    shift, words = F.col("at") - F.col("place"), F.col("words")
+    matched = found.join(items, "window").join(sizes, "item_id").select(
+        "doc_id", "item_id", "place", "size", shift.alias("shift"),
+        F.filter(F.arrays_zip("slots", "filled"), lambda x: x["slots"] != 0).alias("pairs"),
+        F.explode(F.array(F.floor(shift / words) * 2, F.floor(shift / words + 0.5) * 2 + 1)).alias("range"))
+    occurrence = ["doc_id", "item_id", "range"]
+    likely = (matched.groupBy(*occurrence, "size")
+              .agg(F.countDistinct("place").alias("found"), F.mode("shift").alias("usual_shift"))
+              .where(F.col("found") >= COVERAGE * F.col("size")).drop("found", "size"))
+    aligned = (matched.join(likely, occurrence).groupBy(*occurrence, "size", "place")
+               .agg(F.min_by("pairs", F.struct(F.abs(F.col("shift") - F.col("usual_shift")), F.size("pairs"), "shift"))
+                    .alias("pairs")))
+
+    slots = aligned.select(*occurrence, "size", "place", F.explode_outer("pairs").alias("pair")).select(
+        *occurrence, "size", "place", *(F.coalesce(f"pair.{name}", F.lit(0)).alias(name) for name in ("slots", "filled")))
+    votes = slots.groupBy(*occurrence, "slots", "filled").agg(F.count("*").alias("n"))
+    usual = votes.groupBy(*occurrence, "slots").agg(
+        F.max(F.struct("n", F.col("filled") == F.col("slots"), "filled"))["filled"].alias("usual"))
+    held = (slots.join(usual, [*occurrence, "slots"]).groupBy(*occurrence, "size", "place")
             .agg(F.min(F.col("filled") == F.col("usual")).alias("consistent"),
                  F.max(F.col("filled") != F.col("slots")).alias("changed"))
-            .where("consistent").select("doc_id", "item_id", "window", "changed"))
+            .where("consistent"))
 
-    return (plain.unionByName(held).groupBy("doc_id", "item_id")
-            .agg(F.countDistinct("window").alias("found"), F.max("changed").alias("changed"))
-            .join(sizes, "item_id")
-            .select("doc_id", "item_id", (F.col("found") / F.col("size")).alias("coverage"), "changed")
-            .where(F.col("coverage") >= COVERAGE))
+    return (held.groupBy(*occurrence, "size")
+            .agg((F.count("*") / F.col("size")).alias("coverage"), F.max("changed").alias("changed"))
+            .where(F.col("coverage") >= COVERAGE)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", (~F.col("changed")).alias("exact"))).alias("best"))
+            .select("doc_id", "item_id", "best.coverage", (~F.col("best.exact")).alias("changed")))
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,17 @@ def test_leaks_with_other_names_and_numbers(spark):
         == {(1, 10, False), (2, 10, True)}
 
 
+def test_leak_beside_versions_with_other_values(spark):
+    # made-up worksheets: one question several times, each time with other names and numbers
+    item = "today Alice has 3 apples and she gives Bob 2 apples so how many apples does Alice have left over now"
+    fills = [("Alice", "3", "Bob", "2"), ("Carol", "7", "Dave", "9"), ("Erin", "5", "Frank", "4"), ("Grace", "8", "Heidi", "6")]
+    versions = [item.replace("Alice", a).replace("3", n).replace("Bob", b).replace("2", m) for a, n, b, m in fills]
+    sheets = [". ".join(versions[k:] + versions[:k]) for k in range(4)] + [". ".join(versions[1:])]
+    docs = spark.createDataFrame(list(enumerate(sheets)), "doc_id long, text string")
+    leaks = benchmark_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()
+    assert {(row.doc_id, row.coverage, row.changed) for row in leaks} == {(k, 1.0, k == 4) for k in range(5)}
+
+
 def test_license_notices(spark):
     filler = "nothing to see here in this long text about boats and the sea " * 4
     docs = spark.createDataFrame([
