@@ -40,13 +40,15 @@ _UNIT_HASHES = np.sort(_hash_words(UNITS))
 NUMBER, NAME, UNIT = mix(np.arange(101, 104, dtype=np.uint64))
 
 
-def template_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Hash the template windows of texts, in blocks: row, place in the text, window hash, slot values.
 
     Words are runs of letters, digits and non-ASCII characters.  A word with a
-    digit is a number; a capital within a sentence makes a name.  Windows with
-    fewer than ``LITERALS`` plain words say too little and are left out.  Slot
-    values are 0 for plain words.
+    digit is a number; a capital within a sentence makes a name.  A capital at
+    the start of a sentence may be either, so windows with such words come in
+    every form, and these words count as plain.  Windows with fewer than
+    ``LITERALS`` plain words say too little and are left out.  Slot values are
+    0 for plain words.  ``wanted`` marks the hashes worth keeping by their low bits.
     """
     data, offsets = text_bytes(column)
     text, seen = -1, 0
@@ -71,19 +73,31 @@ def template_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray,
         within[1:] = (breaks[start[1:]] == breaks[stop[:-1]]) & (row[1:] == row[:-1])
         number = digits[stop] > digits[start]
         unit = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, value), len(_UNIT_HASHES) - 1)] == value
-        name = within & (part[start] >= 65) & (part[start] <= 90)
-        slot = number | unit | name
-        token = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, value)))
+        capital = (part[start] >= 65) & (part[start] <= 90) & ~number & ~unit
+        slot, either = number | unit | capital & within, capital & ~within
+        token = np.where(number, NUMBER, np.where(unit, UNIT, np.where(slot, NAME, value)))
         size = len(start) - WINDOW + 1
-        window, plain = np.zeros(size, np.uint64), np.zeros(size, np.int64)
+        plain, open_forms = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for k in range(WINDOW):
-            window = mix(window + token[k:k + size])
             plain += ~slot[k:k + size]
-        chosen = np.flatnonzero((row[:size] == row[WINDOW - 1:]) & (plain >= LITERALS))
-        values = np.where(slot, value | np.uint64(1), np.uint64(0)).view(np.int64)
-        place = chosen - np.searchsorted(row, row[chosen]) + (seen if first == text else 0)
-        yield (row[chosen] + first, place, window[chosen].view(np.int64),
-               values[chosen[:, None] + np.arange(WINDOW)])
+            open_forms |= either[k:k + size].astype(np.int64) << k
+        whole = np.flatnonzero((row[:size] == row[WINDOW - 1:]) & (plain >= LITERALS))
+        open_forms = open_forms[whole]
+        for names in range(1 << WINDOW):
+            chosen = whole[open_forms & names == names]
+            if not len(chosen):
+                continue
+            as_name = [bool(names >> k & 1) for k in range(WINDOW)]
+            window = np.zeros(len(chosen), np.uint64)
+            for k in range(WINDOW):
+                window = mix(window + (NAME if as_name[k] else token[chosen + k]))
+            if wanted is not None:
+                kept = wanted[window & np.uint64((1 << FILTER_BITS) - 1)]
+                chosen, window = chosen[kept], window[kept]
+            around = chosen[:, None] + np.arange(WINDOW)
+            values = np.where(slot[around] | as_name, value[around] | np.uint64(1), np.uint64(0)).view(np.int64)
+            place = chosen - np.searchsorted(row, row[chosen]) + (seen if first == text else 0)
+            yield row[chosen] + first, place, window.view(np.int64), values
         text, seen = first, len(start) + (seen if first == text else 0)
 
 
@@ -93,10 +107,7 @@ def _windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key).to_numpy(zero_copy_only=False)
-            for row, place, window, slots in template_windows(batch.column("text")):
-                if wanted is not None:
-                    chosen = wanted[window & ((1 << FILTER_BITS) - 1)]
-                    row, place, window, slots = row[chosen], place[chosen], window[chosen], slots[chosen]
+            for row, place, window, slots in template_windows(batch.column("text"), wanted):
                 if len(row):
                     yield pa.RecordBatch.from_pydict({
                         key: keys[row], "place": place, "window": window,

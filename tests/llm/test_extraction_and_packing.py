@@ -98,6 +98,15 @@ def test_leak_beside_versions_with_other_values(spark):
     assert {(row.doc_id, row.coverage, row.changed) for row in leaks} == {(k, 1.0, k == 4) for k in range(5)}
 
 
+def test_leak_with_other_names_at_sentence_starts(spark):
+    # made-up questions that differ in names only
+    item = "Tom has 5 apples. Anna has 3 more apples than he has. Peter eats 2 of them. How many apples are left?"
+    other = item.replace("Tom", "Ravi").replace("Anna", "Mei").replace("Peter", "Olga")
+    docs = spark.createDataFrame([(1, other), (2, item), (3, f"Yesterday {other}")], "doc_id long, text string")
+    leaks = benchmark_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()
+    assert {(row.doc_id, row.coverage, row.changed) for row in leaks} == {(1, 1.0, True), (2, 1.0, False), (3, 1.0, True)}
+
+
 def test_license_notices(spark):
     filler = "nothing to see here in this long text about boats and the sea " * 4
     docs = spark.createDataFrame([
