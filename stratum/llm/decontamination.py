@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import in_small_batches
+from stratum.llm.grouping import in_small_batches, stored
 from stratum.llm.hashing import FOLDED_CODES, PUNCTUATION, mix, prefix_hash, span_hash, text_blocks, text_bytes
 from stratum.session import read_source
 
@@ -49,9 +49,11 @@ def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iter
     every form, and these words count as plain.  Windows with fewer than
     ``LITERALS`` plain words say too little and are left out.  Slot values are
     0 for plain words.  ``wanted`` marks the hashes worth keeping by their low bits.
+    A text that comes in several pieces takes its last words along to the next
+    one, so windows across a cut are there as well.
     """
     data, offsets = text_bytes(column)
-    text, seen = -1, 0
+    text = -1
     for first, _, part, ends in text_blocks(data, offsets):
         word = ~PUNCTUATION[part]
         opens, closes = word.copy(), word.copy()
@@ -62,21 +64,31 @@ def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iter
         opens[edges] = word[edges]
         closes[edges - 1] = word[edges - 1]
         start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        if len(start) < WINDOW:
-            continue
+        if first != text:
+            text, seen, unbroken, carried = first, 0, False, None
         value = span_hash(prefix_hash(part, FOLDED_CODES), start, stop)
         count = lambda mask: np.concatenate([[0], np.cumsum(mask)])
         digits = count((part >= 48) & (part <= 57))
         breaks = count(np.isin(part, np.frombuffer(b".!?:\n", np.uint8)))
         row = np.searchsorted(ends, start, "right") - 1
         within = np.zeros(len(start), bool)
+        within[:1] = unbroken & (breaks[start[:1]] == 0)
         within[1:] = (breaks[start[1:]] == breaks[stop[:-1]]) & (row[1:] == row[:-1])
         number = digits[stop] > digits[start]
         unit = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, value), len(_UNIT_HASHES) - 1)] == value
         capital = (part[start] >= 65) & (part[start] <= 90) & ~number & ~unit
         slot, either = number | unit | capital & within, capital & ~within
         token = np.where(number, NUMBER, np.where(unit, UNIT, np.where(slot, NAME, value)))
-        size = len(start) - WINDOW + 1
+        unbroken = breaks[-1] == breaks[stop[-1]] if len(stop) else unbroken and breaks[-1] == 0
+        words = [row, value, token, slot, either]
+        if carried:
+            words = [np.concatenate(pair) for pair in zip(carried, words)]
+        before, seen = seen - (len(words[0]) - len(start)), seen + len(start)
+        carried = [column[1 - WINDOW:] for column in words]
+        row, value, token, slot, either = words
+        size = len(row) - WINDOW + 1
+        if size < 1:
+            continue
         plain, open_forms = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for k in range(WINDOW):
             plain += ~slot[k:k + size]
@@ -96,9 +108,8 @@ def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iter
                 chosen, window = chosen[kept], window[kept]
             around = chosen[:, None] + np.arange(WINDOW)
             values = np.where(slot[around] | as_name, value[around] | np.uint64(1), np.uint64(0)).view(np.int64)
-            place = chosen - np.searchsorted(row, row[chosen]) + (seen if first == text else 0)
+            place = chosen - np.searchsorted(row, row[chosen]) + before
             yield row[chosen] + first, place, window.view(np.int64), values
-        text, seen = first, len(start) + (seen if first == text else 0)
 
 
 def _windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -140,10 +151,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # cut into ranges as long as the item, twice and half a range apart, so that no occurrence is cut in both.
     found = _windows(in_small_batches(docs), "doc_id", wanted).withColumnsRenamed({"place": "at", "slots": "filled"})
     shift, words = F.col("at") - F.col("place"), F.col("words")
-    matched = found.join(items, "window").join(sizes, "item_id").select(
+    matched = stored(found.join(items, "window").join(sizes, "item_id").select(
         "doc_id", "item_id", "place", "size", shift.alias("shift"),
         F.filter(F.arrays_zip("slots", "filled"), lambda x: x["slots"] != 0).alias("pairs"),
-        F.explode(F.array(F.floor(shift / words) * 2, F.floor(shift / words + 0.5) * 2 + 1)).alias("range"))
+        F.explode(F.array(F.floor(shift / words) * 2, F.floor(shift / words + 0.5) * 2 + 1)).alias("range")), "matches")
     occurrence = ["doc_id", "item_id", "range"]
     likely = (matched.groupBy(*occurrence, "size")
               .agg(F.countDistinct("place").alias("found"), F.mode("shift").alias("usual_shift"))

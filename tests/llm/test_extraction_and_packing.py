@@ -4,10 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from stratum.llm.decontamination import benchmark_leaks
+from stratum.llm import hashing
+from stratum.llm.decontamination import benchmark_leaks, template_windows
 from stratum.llm.fingerprints import fingerprint_edits
 from stratum.llm.licenses import license_notices
 from stratum.llm.packing import VOCABULARY, fullest, pack_documents, plan_sequences
@@ -107,6 +109,20 @@ def test_leak_with_other_names_at_sentence_starts(spark):
     assert {(row.doc_id, row.coverage, row.changed) for row in leaks} == {(1, 1.0, True), (2, 1.0, False), (3, 1.0, True)}
 
 
+def test_windows_across_the_pieces_of_a_long_text(monkeypatch):
+    item = "when Alice has 3 apples and gives Bob 2 apples then how many apples are left"
+
+    def windows(text):
+        return {(int(place), int(window), *slots) for _, places, hashes, values in template_windows(pa.array([text]))
+                for place, window, slots in zip(places, hashes, values.tolist())}
+
+    whole = windows(item)
+    monkeypatch.setattr(hashing, "BLOCK", 100)
+    for lead in range(60):
+        found = windows("x " * lead + item + " x" * 100)
+        assert {(place + lead, *rest) for place, *rest in whole} <= found
+
+
 def test_license_notices(spark):
     filler = "nothing to see here in this long text about boats and the sea " * 4
     docs = spark.createDataFrame([
