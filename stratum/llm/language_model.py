@@ -1,11 +1,12 @@
-"""Language-model scores of documents from an n-gram trie and full word counts.
-
-Every word of every training document is counted.  Frequent words and n-grams,
-those with at least a fixed share of all tokens and hence bounded in number,
-form a trie that each task holds in memory.  Rare words are looked up by a join
-with the full counts; being rare, none of them makes a hot key.  Probabilities
-are smoothed by absolute discounting, and what the discounts free at the lowest
-order is the probability of an unknown word.
+"""Language-model scores of documents from the counts of all their words, pairs and triples.
+
+Texts are gathered in chunks.  Each chunk sends its distinct n-grams to shards
+dealt by hash, which count them over all training documents and send the
+counts back, so no n-gram is left out for being rare and a frequent one weighs
+no more than once a chunk.  Number and size of the messages follow the input;
+no task holds more than a shard or a chunk.  Probabilities are smoothed by
+absolute discounting, and what the discounts free at the lowest order is the
+probability of an unknown word.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import in_small_batches, stored
-from stratum.llm.hashing import word_hashes
+from stratum.llm.grouping import in_small_batches, map_groups, stored
+from stratum.llm.hashing import mix, word_hashes
 from stratum.llm.labelled import fold
 from stratum.llm.ngram_trie import EliasFano, NgramTrie
 from stratum.session import read_source
 
 FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
-WORD_SHARE = 5e-7
-NGRAM_SHARE = 1e-6
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_000_000
+SHARD_TOKENS = 2_000_000
+WORD_BYTES = 7
 TEXTS_AT_ONCE = 1000
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -44,85 +46,6 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, TEXTS_AT_ONCE)
 
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, group = np.unique(np.concatenate(keys), return_inverse=True)
-    return keys, np.bincount(group, np.concatenate(counts), len(keys)).astype(np.int64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts, held = [], [], 0
-    for batch in _slices(batches):
-        key, count = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
-        keys.append(key)
-        counts.append(count)
-        held += len(key)
-        if held > CHUNK_TOKENS:
-            key, count = _merged(keys, counts)
-            yield pa.RecordBatch.from_pydict({"word": key.view(np.int64), "n": count})
-            keys, counts, held = [], [], 0
-    if keys:
-        key, count = _merged(keys, counts)
-        yield pa.RecordBatch.from_pydict({"word": key.view(np.int64), "n": count})
-
-
-def _ngram_counts(texts: DataFrame, words: np.ndarray, chosen: dict[int, np.ndarray] | None) -> DataFrame:
-    """Counts of n-grams of vocabulary words: (size, ngram, n).
-
-    With ``chosen``, exact counts of those n-grams.  Without, each chunk leaves
-    out the n-grams that hold less than half the wanted share of its tokens.
-    What is left out of an n-gram is then less than half the wanted share of all
-    tokens, so one that holds the share keeps a count of at least half of it.
-    """
-    vocabulary = NgramTrie(words, [], [], [])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = {2: [], 3: []}, 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for size, parts in held.items():
-                keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
-                if chosen is None:
-                    often = counts >= NGRAM_SHARE / 2 * total
-                    keys, counts = keys[often], counts[often]
-                yield pa.RecordBatch.from_pydict({"size": pa.array([size] * len(keys), pa.int32()),
-                                                  "ngram": keys, "n": counts})
-                parts.clear()
-
-        for batch in _slices(batches):
-            tokens, offsets = _tokens(batch.column("text"))
-            ids = vocabulary.word_ids(tokens)
-            row = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            for size, parts in held.items():
-                if len(ids) < size:
-                    continue
-                known = (row[size - 1:] == row[:len(row) - size + 1])
-                key = np.zeros(len(known), np.int64)
-                for k in range(size):
-                    part = ids[k:len(ids) - size + 1 + k]
-                    known &= part >= 0
-                    key = key * len(words) + part
-                key = key[known]
-                if chosen is not None:
-                    at = np.minimum(np.searchsorted(chosen[size], key), max(len(chosen[size]) - 1, 0))
-                    key = key[chosen[size][at] == key] if len(chosen[size]) else key[:0]
-                parts.append(key)
-            total += len(tokens)
-            if total > CHUNK_TOKENS:
-                yield from flush()
-                total = 0
-        yield from flush()
-
-    return (texts.mapInArrow(run, "size int, ngram long, n long")
-            .groupBy("size", "ngram").agg(F.sum("n").alias("n")))
-
-
-def _by_size(ngrams: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Sorted keys and counts per n-gram size.  A minimum share of all tokens bounds the rows."""
-    table = ngrams.toArrow().sort_by("ngram")
-    size, key, n = (table[column].to_numpy() for column in ("size", "ngram", "n"))
-    return {k: (key[size == k], n[size == k]) for k in (2, 3)}
-
-
 def _log10(x: np.ndarray) -> np.ndarray:
     return np.log10(np.maximum(x, 1e-16))
 
@@ -159,62 +82,235 @@ def build_trie(words: np.ndarray, counts: np.ndarray, total: int,
     return NgramTrie(words, levels, scores, backoffs)
 
 
+def _pack(values: np.ndarray, width: int = WORD_BYTES) -> bytes:
+    return np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack(parts: list[bytes], width: int = WORD_BYTES) -> np.ndarray:
+    raw = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
+    values = np.zeros((len(raw), 8), np.uint8)
+    values[:, :width] = raw
+    return values.view(np.int64).ravel()
+
+
+def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(mix(left.astype(np.uint64)) + right.astype(np.uint64))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of words, about ``CHUNK_TOKENS`` tokens in a row."""
+    task, made = TaskContext.get().partitionId() << 32, 0
+    tokens, sizes, ids, held = [], [], [], []
+
+    def flush() -> pa.RecordBatch:
+        words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+        return pa.RecordBatch.from_pydict({
+            "chunk": pa.array([task + made]), "ids": pa.array([ids], pa.list_(pa.int64())),
+            "held": [_pack(np.array(held), 1)], "sizes": [_pack(np.concatenate(sizes), 4)],
+            "words": [_pack(words)], "codes": [_pack(codes, 4)]})
+
+    for batch in _slices(batches):
+        token, offsets = _tokens(batch.column("text"))
+        tokens.append(token.view(np.int64) & ((1 << 8 * WORD_BYTES) - 1))
+        sizes.append(np.diff(offsets))
+        ids += batch.column("doc_id").to_pylist()
+        held += batch.column("held_out").to_pylist()
+        if sum(map(len, tokens)) >= CHUNK_TOKENS:
+            yield flush()
+            made += 1
+            tokens, sizes, ids, held = [], [], [], []
+    if tokens:
+        yield flush()
+
+
+class _Ngrams:
+    """The distinct words, pairs and triples of a chunk, in the order of the shards that count them."""
+
+    def __init__(self, row: dict, shards: int):
+        self.words, self.codes = _unpack([row["words"]]), _unpack([row["codes"]], 4)
+        self.sizes, held = _unpack([row["sizes"]], 4), _unpack([row["held"]], 1)
+        self.training = np.repeat(held == 0, self.sizes)
+        place = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        span = len(self.words)
+
+        self.word_shard = (mix(self.words.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        self.word_order = np.argsort(self.word_shard, kind="stable")
+
+        second = np.flatnonzero(place >= 1)
+        pairs, found = np.unique(self.codes[second - 1] * span + self.codes[second], return_inverse=True)
+        left, right = self.words[pairs // span], self.words[pairs % span]
+        shard = (_pair_hash(left, right) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.left, self.right, self.pair_shard = left[order], right[order], shard[order]
+        self.pair = np.full(len(self.codes), -1)
+        self.pair[second] = rank[found]
+
+        third = np.flatnonzero(place >= 2)
+        triples, found = np.unique(self.pair[third - 1] * span + self.codes[third], return_inverse=True)
+        self.parent, self.last = triples // span, self.words[triples % span]
+        self.triple = np.full(len(self.codes), -1)
+        self.triple[third] = found
+
+    def counts(self, kind: np.ndarray, length: int) -> np.ndarray:
+        """How often each n-gram occurs in the training texts."""
+        return np.bincount(kind[self.training & (kind >= 0)], minlength=length)
+
+
+def _messages(chunk: int, kind: int, shards: list[int], columns: dict[str, list[bytes]]) -> pa.RecordBatch:
+    blank = [b""] * len(shards)
+    return pa.RecordBatch.from_pydict({
+        "chunk": pa.array([chunk] * len(shards), pa.int64()), "kind": pa.array([kind] * len(shards), pa.int32()),
+        "shard": pa.array(shards, pa.int64()),
+        **{name: pa.array(columns.get(name, blank), pa.binary()) for name in "abcdef"}})
+
+
+MESSAGE = "chunk long, kind int, shard long, a binary, b binary, c binary, d binary, e binary, f binary"
+WORDS, PAIRS, FOLLOWERS = range(3)
+
+
+def _ask(shards: int, kind: int):
+    """Send the distinct n-grams of each chunk, with their training counts, to the shards that count them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in (row for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist()):
+                own = _Ngrams(row, shards)
+                edges = np.arange(shards + 1)
+                if kind == WORDS:
+                    order = own.word_order
+                    cut = np.searchsorted(own.word_shard[order], edges).tolist()
+                    split = lambda x, width: [_pack(x[i:j], width) for i, j in zip(cut, cut[1:])]
+                    columns = {"a": split(own.words[order], WORD_BYTES),
+                               "b": split(own.counts(own.codes, len(own.words))[order], 4)}
+                else:
+                    cut = np.searchsorted(own.pair_shard, edges)
+                    below = np.searchsorted(own.parent, cut).tolist()
+                    cut = cut.tolist()
+                    split = lambda x, width, cut=cut: [_pack(x[i:j], width) for i, j in zip(cut, cut[1:])]
+                    columns = {"a": split(own.left, WORD_BYTES), "b": split(own.right, WORD_BYTES),
+                               "c": split(own.counts(own.pair, len(own.left)), 4),
+                               "d": split(np.bincount(own.parent, minlength=len(own.left)), 4),
+                               "e": split(own.last, WORD_BYTES, below),
+                               "f": split(own.counts(own.triple, len(own.last)), 4, below)}
+                yield _messages(row["chunk"], kind, list(range(shards)), columns)
+
+    return run
+
+
+def _answers(table: pa.Table, kind: int, values: dict[str, tuple[np.ndarray, list[int]]]) -> Iterator[pa.RecordBatch]:
+    """Give every chunk the part of ``values`` that belongs to its n-grams."""
+    at = dict.fromkeys(values, 0)
+    for k, (chunk, shard) in enumerate(zip(table["chunk"].to_pylist(), table["shard"].to_pylist())):
+        columns = {}
+        for name, (value, lengths) in values.items():
+            columns[name] = [_pack(value[at[name]:at[name] + lengths[k]], 5)]
+            at[name] += lengths[k]
+        if chunk >= 0:
+            yield _messages(chunk, kind, [shard], columns)
+
+
+def _count_pairs(shards: int):
+    """Count the pairs and triples of one shard, and what follows each word and pair."""
+
+    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        a, b, c, d, e, f = (table[name].to_pylist() for name in "abcdef")
+        left, below = _unpack(a), _unpack(d, 4)
+        keys, first, pair = np.unique(_pair_hash(left, _unpack(b)), return_index=True, return_inverse=True)
+        count = np.bincount(pair, _unpack(c, 4), len(keys)).astype(np.int64)
+        parent = np.repeat(pair, below)
+        triples, one, triple = np.unique(_pair_hash(keys[parent], _unpack(e)), return_index=True, return_inverse=True)
+        often = np.bincount(triple, _unpack(f, 4), len(triples)).astype(np.int64)
+        followers = np.bincount(parent[one], often > 0, len(keys)).astype(np.int64)
+        pairs, last = [len(x) // WORD_BYTES for x in a], [len(x) // WORD_BYTES for x in e]
+        yield from _answers(table, PAIRS, {"a": (count[pair], pairs), "b": (followers[pair], pairs),
+                                           "c": (often[triple], last)})
+        words, n = np.unique(left[first[count > 0]], return_counts=True)
+        shard = (mix(words.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        for to in np.unique(shard).tolist():
+            yield _messages(-1, FOLLOWERS, [to], {"a": [_pack(words[shard == to])], "c": [_pack(n[shard == to], 4)]})
+
+    return run
+
+
+def _count_shard_words(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Counts of one shard's words and of the distinct words after each; a row of totals goes to chunk -1."""
+    a, b, c = (table[name].to_pylist() for name in "abc")
+    asked = np.array(table["kind"].to_pylist()) == WORDS
+    lengths = [len(x) // WORD_BYTES for x in a]
+    words, word = np.unique(_unpack(a), return_inverse=True)
+    from_chunk = np.repeat(asked, lengths)
+    count = np.bincount(word[from_chunk], _unpack(b, 4), len(words)).astype(np.int64)
+    followers = np.bincount(word[~from_chunk], _unpack(c, 4), len(words)).astype(np.int64)
+    yield from _answers(table, WORDS, {"a": (count[word], lengths), "b": (followers[word], lengths)})
+    yield _messages(-1, WORDS, [int((count > 0).sum())], {})
+
+
+def _score_chunk(shards: int, total: int, distinct: int):
+    """Interpolate the probability of every token from the counts that the shards sent back."""
+    unknown = max(DISCOUNT * distinct / max(total, 1), 1 / (max(total, 1) + 1))
+
+    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.sort_by([("kind", "ascending"), ("shard", "ascending")])
+        rows = table.to_pylist()
+        own = _Ngrams(next(row for row in rows if row["words"] is not None), shards)
+        ids = next(row["ids"] for row in rows if row["words"] is not None)
+        get = lambda kind, name: _unpack([row[name] for row in rows if row["kind"] == kind and row["words"] is None], 5)
+        count, followers = np.zeros((2, len(own.words)), np.int64)
+        count[own.word_order], followers[own.word_order] = get(WORDS, "a"), get(WORDS, "b")
+        pair_count, pair_followers, triple_count = get(PAIRS, "a"), get(PAIRS, "b"), get(PAIRS, "c")
+
+        n = count[own.codes]
+        chance = np.where(n > 0, (n - DISCOUNT) / max(total, 1), unknown)
+        for place, often, context, seen, after in (
+                (own.pair, pair_count, own.codes, count, followers),
+                (own.triple, triple_count, own.pair, pair_count, pair_followers)):
+            at = np.flatnonzero(place >= 0)
+            before = context[at - 1]
+            at, before = at[seen[before] > 0], before[seen[before] > 0]
+            chance[at] = (np.maximum(often[place[at]] - DISCOUNT, 0) + DISCOUNT * after[before] * chance[at]) / seen[before]
+        row = np.repeat(np.arange(len(ids)), own.sizes)
+        sums = lambda x: np.bincount(row, x, len(ids))
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(ids, pa.int64()), "held_out": own.training[np.cumsum(own.sizes) - 1] == 0,
+            "n_tokens": own.sizes, "n_known": sums(n > 0).astype(np.int64), "train_tokens": np.full(len(ids), total),
+            "base_score": sums(np.log10((n + 1) / (total + distinct + 1))), "score": sums(np.log10(chance))})
+
+    return run
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score every document with a model of the training documents.
 
     Training documents are those whose crc32(doc_id) modulo 7 is not 2.
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (one
     added to every word count) and score, both log10 probabilities of all
-    words and the end.  Null and empty texts have the end token alone; rows of
-    one doc_id are scored apart only if ids are unique.
+    words and the end.  Null and empty texts have the end token alone.
     """
-    spark = docs.sparkSession
-    texts = in_small_batches(docs).select("doc_id", "text", (F.coalesce(fold(F.col("doc_id"), FOLDS), F.lit(0)) == HELD_OUT).alias("held_out"))
-    training = texts.where(~F.col("held_out")).select("text")
-    counts = stored(training.mapInArrow(_count_words, "word long, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= WORD_SHARE * total).toArrow()
-    words = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, often = words[order], frequent["n"].to_numpy()[order]
-
-    chosen = {size: keys for size, (keys, _) in
-              _by_size(_ngram_counts(training, words, None).where(F.col("n") >= NGRAM_SHARE / 2 * total)).items()}
-    ngrams = _by_size(_ngram_counts(training, words, chosen).where(F.col("n") >= NGRAM_SHARE * total))
-    trie = spark.sparkContext.broadcast(build_trie(words, often, total, ngrams).to_buffer())
-    base_of = np.log10((often + 1) / (total + distinct + 1))
-
-    def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = NgramTrie.from_buffer(trie.value)
-        for batch in _slices(batches):
-            tokens, offsets = _tokens(batch.column("text"))
-            ids = model.word_ids(tokens)
-            row = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            sums = lambda x: np.bincount(row, x, len(batch))
-            base = np.where(ids >= 0, base_of[np.maximum(ids, 0)], 0) if len(base_of) else np.zeros(len(ids))
-            rare = np.flatnonzero(ids < 0)
-            keys = tokens[rare].view(np.int64)
-            edges = np.searchsorted(row[rare], np.arange(len(batch) + 1))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
-                "n_tokens": np.diff(offsets), "n_known": sums(ids >= 0).astype(np.int64),
-                "base_score": sums(base), "score": sums(model.score(ids, offsets[:-1])),
-                "rare": pa.LargeListArray.from_arrays(edges, keys).cast(pa.list_(pa.int64()))})
-
-    partial = stored(texts.mapInArrow(
-        known_part, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-                    "score double, rare array<long>"), "scores")
-    n, share = F.coalesce("n", F.lit(0)), float(max(total, 1))
-    unknown = max(DISCOUNT * distinct / share, 1 / (share + 1))
-    rest = (partial.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("doc_id").agg(
-                F.count("n").alias("known"), F.sum(F.log10((n + 1) / float(total + distinct + 1))).alias("base"),
-                F.sum(F.log10(F.when(n > 0, (n - DISCOUNT) / share).otherwise(unknown))).alias("own")))
-    add = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return partial.drop("rare").join(rest, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", add("n_known", "known"), F.lit(total).cast("long").alias("train_tokens"),
-        add("base_score", "base"), add("score", "own"))
+    held = F.coalesce(fold(F.col("doc_id"), FOLDS), F.lit(0)) == HELD_OUT
+    chunks = stored(in_small_batches(docs).select("doc_id", "text", held.alias("held_out")).mapInArrow(
+        _chunks, "chunk long, ids array<long>, held binary, sizes binary, words binary, codes binary"), "chunks")
+    tokens = chunks.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // 4
+    shards = max(12, tokens // SHARD_TOKENS)
+
+    pairs = stored(map_groups(chunks.mapInArrow(_ask(shards, PAIRS), MESSAGE), ["shard"], _count_pairs(shards), MESSAGE), "pairs")
+    asked = chunks.mapInArrow(_ask(shards, WORDS), MESSAGE).unionByName(pairs.where(F.col("kind") == FOLLOWERS))
+    words = stored(map_groups(asked, ["shard"], _count_shard_words, MESSAGE), "words")
+    distinct = words.where("chunk < 0").agg(F.coalesce(F.sum("shard"), F.lit(0))).first()[0]
+    trained = chunks.mapInArrow(_training_tokens, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    answers = pairs.unionByName(words).where("chunk >= 0").select("chunk", "kind", "shard", "a", "b", "c")
+    return map_groups(chunks.unionByName(answers, allowMissingColumns=True), ["chunk"],
+                      _score_chunk(shards, trained, distinct),
+                      "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                      "base_score double, score double")
+
+
+def _training_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes, held = _unpack(batch.column("sizes").to_pylist(), 4), _unpack(batch.column("held").to_pylist(), 1)
+        yield pa.RecordBatch.from_pydict({"n": [int(sizes[held == 0].sum())]})
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,20 @@ def test_language_model_counts_and_gain(spark, odd):
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
 
 
+def test_language_model_counts_rare_ngrams_in_a_large_corpus(spark):
+    # made-up texts: one rare triple among so many tokens that its share is below one in two million
+    texts = ["blue whales sing"] * 2 + ["whales blue sing", "filler " * 3_000_000]
+    ids = [i for i in range(50) if zlib.crc32(str(i).encode()) % 7 != 2][:4]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    score = {row.doc_id: row.score for row in language_model.score_documents(docs).collect()}
+    total = sum(len(text.split()) + 1 for text in texts)
+    rare = lambda n, seen, after, lower: (n - 0.75 + 0.75 * after * lower) / seen
+    sing = rare(2, 3, 2, 2.25 / total)
+    end = rare(3, 3, 1, 3.25 / total)
+    want = [2.25 / total, rare(2, 3, 2, 2.25 / total), rare(2, 2, 1, sing), rare(2, 2, 1, end)]
+    assert score[ids[0]] == pytest.approx(sum(map(math.log10, want)))
+
+
 def accuracy(rows, labels, label):
     wanted = {row.doc_id: row[label] for row in labels.collect()}
     held = [row.predicted == wanted[row.doc_id] for row in rows if row.held_out and row.doc_id in wanted]
