@@ -31,6 +31,7 @@ from stratum.llm.grouping import in_small_batches
 
 SHORTEST = 12
 AT_ONCE = 1 << 20
+LEVELS = 12
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -79,10 +80,23 @@ def common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
 
 
 def _nearest_lower(values: np.ndarray, or_equal: bool) -> np.ndarray:
-    """For each place, the nearest one before it with a lower (or equal) value; place 0 must have one."""
+    """For each place, the nearest one before it with a lower (or equal) value; place 0 must have one.
+
+    Small values, nearly all of them in ordinary texts, are settled level by
+    level.  The others then jump from place to place, ever further.
+    """
     before = np.arange(len(values)) - 1
     before[0] = 0
-    todo = np.arange(1, len(values))
+    todo = np.flatnonzero(values > 0)
+    for level in range(1, LEVELS + 1):
+        if not len(todo):
+            return before
+        here = values[todo] == level
+        barrier = np.where(np.r_[True, todo[1:] != todo[:-1] + 1], todo - 1, 0)
+        if or_equal:
+            barrier[1:] = np.maximum(barrier[1:], np.where(here[:-1], todo[:-1], 0))
+        before[todo[here]] = np.maximum.accumulate(barrier)[here]
+        todo = todo[~here]
     while len(todo):
         at = before[todo]
         higher = values[at] > values[todo] if or_equal else values[at] >= values[todo]
