@@ -15,24 +15,25 @@ sends out has the same bound for every corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import LongType
 
-from stratum.llm.grouping import in_small_batches, salted_left_join
+from stratum.llm.grouping import in_small_batches, salted_left_join, stored
 from stratum.llm.hashing import BLOCK, FOLDED_CODES, mix, prefix_hash, span_hash, text_bytes
 from stratum.session import read_source, work_folder
 
 FREQUENT = 10
 REPORTED = 2000
-SHARDS = 3
+SHARDS = 2
 SLOTS = 1 << 23
 NEVER = 255
 GATHERED = 1 << 20
-COUNTS = "size byte, key long, one long, two long, lang string, word string, n long"
+COUNTS = "one long, two long, lang string, word string, n long, size byte"
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _SEPARATORS = _BREAKS.copy()
@@ -80,22 +81,24 @@ def _start_of(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[(keys & np.uint64(len(table) - 1)).astype(np.int64)].astype(int)
 
 
-def _tallied(size: int, key: np.ndarray, one: np.ndarray, two: np.ndarray) -> pa.RecordBatch:
-    _, first, n = np.unique(key, return_index=True, return_counts=True)
-    signed = [pa.array(x[first].view(np.int64)) for x in (key, one, two)]
+def _rows(size: int, one: np.ndarray, two: np.ndarray, lang: pa.Array, word: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lang, word, pa.array(n),
+         pa.array(np.full(len(n), size, np.int8))], ["one", "two", "lang", "word", "n", "size"])
+
+
+def _tallied(size: int, one: np.ndarray, two: np.ndarray) -> pa.RecordBatch:
+    _, first, n = np.unique(_joined(one, two), return_index=True, return_counts=True)
     nothing = pa.nulls(len(first), pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), size, np.int8)), *signed, nothing, nothing,
-                                       pa.array(n)], ["size", "key", "one", "two", "lang", "word", "n"])
+    return _rows(size, one[first], two[first], nothing, nothing, n)
 
 
 def _words(part, starts, ends, row, key, langs) -> pa.RecordBatch:
     """Distinct words of a block with their text, lower-cased (A-Z), and language."""
     _, first, n = np.unique(key, return_index=True, return_counts=True)
     text = [part[low:high].tobytes().lower().decode() for low, high in zip(starts[first].tolist(), ends[first].tolist())]
-    value = pa.array(key[first].view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(np.ones(len(first), np.int8)), value, value, value,
-                                       langs.take(pa.array(row[first])), pa.array(text, pa.string()), pa.array(n)],
-                                      ["size", "key", "one", "two", "lang", "word", "n"])
+    return _rows(1, key[first], np.zeros(len(first), np.uint64), langs.take(pa.array(row[first])),
+                 pa.array(text, pa.string()), n)
 
 
 def _scan(step: int, shards: int, frequent):
@@ -126,13 +129,13 @@ def _scan(step: int, shards: int, frequent):
                 together = piece[:-1] == piece[1:]
                 wanted = together & due(np.maximum(start[:-1], start[1:]))
                 wanted[:max(0, fresh - 1)] = False
-                waiting[2].append((pair[wanted], word[:-1][wanted], word[1:][wanted]))
+                waiting[2].append((word[:-1][wanted], word[1:][wanted]))
                 if len(pair) > 1:
                     start = _start_of(pair, pair_start)
                     wanted = together[:-1] & together[1:] & due(np.maximum(start[:-1], start[1:]))
-                    waiting[3].append((_joined(pair[:-1], pair[1:])[wanted], pair[:-1][wanted], pair[1:][wanted]))
+                    waiting[3].append((pair[:-1][wanted], pair[1:][wanted]))
                 for size, parts in waiting.items():
-                    if sum(len(keys) for keys, _, _ in parts) >= GATHERED:
+                    if sum(len(one) for one, _ in parts) >= GATHERED:
                         yield _tallied(size, *map(np.concatenate, zip(*parts)))
                         parts.clear()
         for size, parts in waiting.items():
@@ -153,13 +156,18 @@ def _note_starts(table: np.ndarray, keys: DataFrame, step: int) -> np.ndarray:
     return np.where(used & (table == NEVER), np.uint8(step), table)
 
 
-def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARDS) -> DataFrame:
-    """Exact counts of all words, and of all pairs and triples that occur ``frequent`` times or more.
+@F.arrow_udf(LongType())
+def pair_key(one: pa.Array, two: pa.Array) -> pa.Array:
+    """The key under which triples know a pair of words."""
+    return pa.array(_joined(*(x.to_numpy().view(np.uint64) for x in (one, two))).view(np.int64))
+
+
+def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exact counts of all words, and of the pairs and triples that occur ``frequent`` times or more.
 
-    Returns size (words), key, one, two, lang, word and n.  For a word, lang
-    and word are its language and text.  For a pair, one and two are the keys
-    of its words; for a triple, those of its first and last pair.  Keys are
-    64-bit hashes.  Rarer phrases may be listed with counts that are too low.
+    Words have lang, word, key and n; pairs key, n and the keys of their
+    words, one and two; triples n and the keys of their first and last pair,
+    one and two.  Keys are 64-bit hashes.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "phrase-shards")
@@ -168,24 +176,33 @@ def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARD
      .write.partitionBy("shard").parquet(folder))
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
     starts = [np.full(SLOTS, NEVER, np.uint8), np.full(SLOTS, NEVER, np.uint8)]
-    counts = None
+    scanned, totals = [], []
     for step in range(3 * shards):
         known = spark.sparkContext.broadcast(starts)
         found = in_small_batches(dealt.where(F.col("shard") == step % shards).select("lang", "text")).mapInArrow(
             _scan(step, shards, known), COUNTS)
-        found = found if counts is None else counts.unionByName(found)
-        path = work_folder(spark, "phrase-counts")
-        found.groupBy("size", "key", "one", "two", "lang", "word").agg(F.sum("n").alias("n")).write.parquet(path)
-        counts = spark.read.schema(COUNTS).parquet(path)
-        often = counts.where(F.col("n") >= frequent)
-        for size in (1, 2):
-            if step < size * shards:
-                starts[size - 1] = _note_starts(starts[size - 1], often.where(F.col("size") == size), step + 1)
+        scanned.append(work_folder(spark, "phrase-counts"))
+        (found.groupBy("size", "one", "two", "lang", "word").agg(F.sum("n").alias("n"))
+         .write.partitionBy("size").parquet(scanned[-1]))
         known.destroy()
-        # nothing is left to count once the last start is a full cycle ago
-        if step + 1 >= shards and step + 1 >= shards + max((int(t[t != NEVER].max(initial=0)) for t in starts)):
-            break
-    return counts
+        for size in range(len(totals) + 1, 4 if step + 1 == 3 * shards else 3):
+            seen = reduce(DataFrame.unionByName, (spark.read.schema(COUNTS).parquet(path) for path in scanned))
+            seen, complete = seen.where(F.col("size") == size), step + 1 == size * shards
+            if not complete:
+                # frequent so far, judged by the scans that hold a fair share of the threshold
+                seen = seen.where(F.col("n") * shards >= frequent)
+            total = seen.groupBy("one", "two", "lang", "word").agg(F.sum("n").alias("n"))
+            if size > 1 or not complete:
+                total = total.where(F.col("n") >= frequent)
+            total = total.withColumn("key", pair_key("one", "two") if size == 2 else F.col("one"))
+            if complete:
+                total = stored(total, "phrase-totals")
+                totals.append(total)
+            if size < 3:
+                starts[size - 1] = _note_starts(starts[size - 1], total.where(F.col("n") >= frequent), step + 1)
+    words, pairs, triples = totals
+    return (words.select("lang", "word", "key", "n"), pairs.select("key", "one", "two", "n"),
+            triples.select("one", "two", "n"))
 
 
 def _score(left: str, right: str) -> Column:
@@ -194,18 +211,16 @@ def _score(left: str, right: str) -> Column:
     return F.expr(f"({a} * {a} * cast(1000000 as decimal(7,0))) div ({one} * {two})")
 
 
-def candidate_phrases(counts: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-    """Frequent pairs and triples with the counts of their two parts, cut where these explain them best.
+def candidate_phrases(words: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFrame:
+    """Pairs and triples with the counts of their two parts, cut where these explain them best.
 
     Leaves out pairs of which at least half the occurrences lie in one frequent triple.
     """
-    often = counts.where(F.col("n") >= frequent)
-    words = often.where("size = 1").select("lang", "word", "key", "n")
     first = words.select("lang", F.col("word").alias("first"), F.col("key").alias("one"), F.col("n").alias("n_first"))
     second = words.select(F.col("word").alias("second"), F.col("key").alias("two"), F.col("n").alias("n_second"))
-    pairs = often.where("size = 2").select("key", "one", "two", F.col("n").alias("a"))
+    pairs = pairs.withColumnRenamed("n", "a")
     pairs = salted_left_join(salted_left_join(pairs, first, "one", "key"), second, "two", "key")
-    triples = often.where("size = 3").select("one", "two", F.col("n").alias("a"))
+    triples = triples.withColumnRenamed("n", "a")
 
     inside = (triples.select(F.col("one").alias("key"), "a").unionByName(triples.select(F.col("two").alias("key"), "a"))
               .groupBy("key").agg(F.max("a").alias("longer")))
@@ -263,9 +278,9 @@ def collocations(docs: DataFrame, frequent: int = FREQUENT, most: int = REPORTED
     ranked by their text.  An empty table gives an empty result.  Columns
     other than doc_id, text and lang are ignored.
     """
-    counts = phrase_counts(docs, frequent, shards)
-    totals = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    best = highest_scoring(candidate_phrases(counts, frequent), most)
+    words, pairs, triples = phrase_counts(docs, frequent, shards)
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    best = highest_scoring(candidate_phrases(words.where(F.col("n") >= frequent), pairs, triples), most)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
