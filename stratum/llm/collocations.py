@@ -162,6 +162,21 @@ def pair_key(one: pa.Array, two: pa.Array) -> pa.Array:
     return pa.array(_joined(*(x.to_numpy().view(np.uint64) for x in (one, two))).view(np.int64))
 
 
+def _may_be_frequent(seen: DataFrame, frequent: int, shards: int) -> DataFrame:
+    """Counts of the scans without most phrases that are too rare.
+
+    A frequent phrase has a fair share of the threshold in one scan at least.
+    """
+    fair = seen.where(F.col("n") * shards >= frequent).select(pair_key("one", "two").alias("key"))
+    known = seen.sparkSession.sparkContext.broadcast(_note_starts(np.full(SLOTS, NEVER, np.uint8), fair, 0))
+
+    @F.arrow_udf("boolean")
+    def fair_somewhere(one: pa.Array, two: pa.Array) -> pa.Array:
+        return pa.array(_start_of(_joined(*(x.to_numpy().view(np.uint64) for x in (one, two))), known.value) == 0)
+
+    return seen.where(fair_somewhere("one", "two"))
+
+
 def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARDS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Exact counts of all words, and of the pairs and triples that occur ``frequent`` times or more.
 
@@ -191,6 +206,8 @@ def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARD
             if not complete:
                 # frequent so far, judged by the scans that hold a fair share of the threshold
                 seen = seen.where(F.col("n") * shards >= frequent)
+            elif size > 1:
+                seen = _may_be_frequent(seen, frequent, shards)
             total = seen.groupBy("one", "two", "lang", "word").agg(F.sum("n").alias("n"))
             if size > 1 or not complete:
                 total = total.where(F.col("n") >= frequent)
