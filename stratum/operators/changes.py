@@ -268,18 +268,27 @@ def keyless_inserts(keyless: DataFrame, version: str,
                           F.col(version).alias(COMMIT_VERSION), ts.alias(COMMIT_TIMESTAMP))
 
 
-def apply_changes(snapshot: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
+def apply_changes(snapshot: DataFrame | None, changes: DataFrame, key: str,
+                  delivery: Sequence[str] = ()) -> DataFrame:
     """The table after ``changes``: untouched stored rows, the newest image of
-    each changed key unless it was deleted, and every keyless insert."""
+    each changed key unless it was deleted, and every keyless insert.
+
+    With ``delivery``, the columns that tell keyless rows apart, deletes of
+    keyless rows take effect too.
+    """
     live = drop_preimages(changes)
     keyed = last_per_key(live.where(F.col(key).isNotNull()), [key], [COMMIT_VERSION])
     current = keyed.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(*CHANGE_COLUMNS)
-    keyless = live.where(F.col(key).isNull()).drop(*CHANGE_COLUMNS)
-    out = current.unionByName(keyless)
+    keyless = live.where(F.col(key).isNull())
+    out = current.unionByName(keyless.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(*CHANGE_COLUMNS))
     if snapshot is not None:
         kept = restrict_to_keys(snapshot, keyed.select(key), key, "left_anti")
         kept, out = align_schemas(kept, out)
         out = kept.unionByName(out)
+    if delivery:
+        gone = keyless.where(F.col(CHANGE_TYPE) == F.lit(DELETE)).select(*delivery)
+        out = (out.where(F.col(key).isNull()).join(gone, list(delivery), "left_anti").select(*out.columns)
+               .unionByName(out.where(F.col(key).isNotNull())))
     return out
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.operators.changes import assert_unique_keys
@@ -70,3 +70,33 @@ def remove_sensitive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         raise ValueError(f"sensitive columns not found: {missing}")
     drop = {present[c.lower()] for c in columns}
     return df.select(*[c for c in df.columns if c not in drop])
+
+
+def as_of_join(events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str,
+               span: int = 86_400) -> DataFrame:
+    """Each event with ``_state``, the newest state row of its key at or before the event's time.
+
+    Events and states are sorted together per key and span of ``span``
+    seconds; what an earlier span left behind is carried over.  So a key that
+    holds a large share of the events is split by time.  Events without a
+    state, a key or a time keep their row with a null ``_state``.
+    """
+    row = F.struct(*states.columns)
+    sides = events.select(F.col(key).alias("_key"), F.col(event_time).alias("_at"), F.lit(1).alias("_side"),
+                          F.struct(*events.columns).alias("_event"), F.lit(None).cast(
+                              states.select(row.alias("s")).schema["s"].dataType).alias("_own"))
+    sides = sides.unionByName(
+        states.where(F.col(key).isNotNull() & F.col(state_time).isNotNull()).select(
+            F.col(key).alias("_key"), F.col(state_time).alias("_at"), F.lit(0).alias("_side"), row.alias("_own")),
+        allowMissingColumns=True)
+    sides = sides.withColumn("_span", F.floor(F.unix_seconds("_at") / span))
+    timed = F.col("_key").isNotNull() & F.col("_at").isNotNull()
+    within = Window.partitionBy("_key", "_span").orderBy("_at", "_side")
+    left = Window.partitionBy("_key").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (sides.where(timed).groupBy("_key", "_span")
+               .agg(F.max_by("_own", F.when(F.col("_side") == 0, F.col("_at"))).alias("_last"))
+               .select("_key", "_span", F.last("_last", ignorenulls=True).over(left).alias("_before")))
+    found = (sides.where(timed).withColumn("_own", F.last("_own", ignorenulls=True).over(within)).where("_side = 1")
+             .join(carried, ["_key", "_span"], "left")
+             .select("_event.*", F.coalesce("_own", "_before").alias("_state")))
+    return found.unionByName(sides.where(~timed).select("_event.*", F.col("_own").alias("_state")))

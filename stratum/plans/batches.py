@@ -14,6 +14,7 @@ Two kinds of jobs live here:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +29,7 @@ from stratum.operators.changes import (
     drop_preimages, keep_last_deliveries, keyless_inserts, last_per_key, pairs_to_changes, unchanged_pair,
 )
 from stratum.operators.summary import (
-    GOLD_COLUMNS, GOLD_KEYS, change_sign, counter_history, group_summary, history_per_version,
+    GOLD_COLUMNS, GOLD_MEASURES, change_sign, counter_history, group_summary, history_per_version,
     history_to_feed, present, signed_counters,
 )
 from stratum.plans.layers import (
@@ -60,14 +61,16 @@ def deliveries(batches: DataFrame) -> DataFrame:
     return batches.dropDuplicates(list(DELIVERY))
 
 
-def final_bronze(batches: DataFrame) -> DataFrame:
+def final_bronze(batches: DataFrame, columns: Sequence[str] = BATCH_COLUMNS) -> DataFrame:
     """The bronze table after every batch: per non-null id the row of its
     latest batch (last by extracted_at nulls first, source_file, line_no
-    within it), plus every distinct delivery with a null id."""
+    within it), plus every distinct delivery with a null id.  Only ``columns``
+    and those that order the rows are read."""
+    batches = batches.select(*dict.fromkeys((BATCH, KEY, *WITHIN_BATCH_ORDER, *columns)))
     keyed = last_per_key(batches.where(F.col(KEY).isNotNull()), [KEY],
                          [BATCH, *WITHIN_BATCH_ORDER])
     keyless = batches.where(F.col(KEY).isNull()).dropDuplicates(list(DELIVERY))
-    return keyed.unionByName(keyless).select(*BATCH_COLUMNS)
+    return keyed.unionByName(keyless).select(*columns)
 
 
 def final_silver(batches: DataFrame) -> DataFrame:
@@ -225,7 +228,9 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_full_recompute(spark: SparkSession, folder: str) -> DataFrame:
     """Gold recomputed in one pass over the whole silver table."""
-    return group_summary(final_silver(housing_batches(spark, folder))).select(*GOLD_COLUMNS)
+    needed = ("housing_median_age", "longitude", *(source for _, source, _ in GOLD_MEASURES))
+    bronze = final_bronze(housing_batches(spark, folder), needed)
+    return group_summary(enrich_housing(bronze)).select(*GOLD_COLUMNS)
 
 
 def gold_as_of_each_batch(spark: SparkSession, folder: str) -> DataFrame:

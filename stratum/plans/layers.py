@@ -13,30 +13,31 @@
   included, and maintains exact signed counters per (age, region), so it
   always equals a full recompute over silver.
 
-Each table records its last applied batch id as its committed version, so a
-rerun skips what is done and a run stopped anywhere can simply be started
-again.
+Bronze records the batches it has applied and each layer its last version, so
+a rerun skips what is done and a run stopped anywhere can simply be started
+again.  Late batches and withdrawn ones become versions of their own, which
+silver and gold follow like any other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.labels import enrich_housing
 from stratum.operators.changes import (
     CHANGE_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, DELETE_OP, INSERT,
     UPSERT_OP, align_schemas, change_pairs, drop_preimages, keep_last_deliveries,
-    keyless_inserts, last_per_key, pairs_to_changes,
+    keyless_inserts, last_per_key, pairs_to_changes, restrict_to_keys,
 )
 from stratum.operators.summary import (
     GOLD_COLUMNS, add_counters, change_sign, counter_history, history_to_feed, present,
     signed_counters,
 )
 from stratum.sources.files import overwrite_parquet
-from stratum.sources.layers import LayerTable, write_marker
+from stratum.sources.layers import LayerTable, path_exists, write_marker
 
 KEY = "id"
 BATCH = "batch_id"
@@ -56,8 +57,8 @@ class HousingLayers:
 
     def __post_init__(self):
         self.landing_path = f"{self.root.rstrip('/')}/landing/{self.dataset}"
-        self.bronze = LayerTable(self.spark, self.root, "bronze", self.dataset, KEY)
-        self.silver = LayerTable(self.spark, self.root, "silver", self.dataset, KEY)
+        self.bronze = LayerTable(self.spark, self.root, "bronze", self.dataset, KEY, delivery=DELIVERY)
+        self.silver = LayerTable(self.spark, self.root, "silver", self.dataset, KEY, delivery=DELIVERY)
         self.gold = LayerTable(self.spark, self.root, "gold", self.dataset, key=None)
 
     def gold_summary(self) -> DataFrame | None:
@@ -98,29 +99,130 @@ def bronze_changes(pending: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def new_batches(bronze: LayerTable, ids: list[int]) -> list[int]:
-    """The batches that bronze has not applied yet, ascending.
+    """The batches that bronze has not applied yet, ascending; withdrawn ones are not new."""
+    return sorted(set(ids) - bronze.applied_batches().keys())
 
-    Raises if one of them is older than bronze's version: later batches may
-    have replaced its rows, so it can neither be merged in place nor skipped.
+
+def merge_into_bronze(bronze: LayerTable, landed: DataFrame, ids: list[int] | None = None,
+                      in_parts: bool = False) -> int | None:
+    """Apply every landed batch that bronze has not applied yet; returns the version.
+
+    A batch's version is its id, or the next free number once corrections have
+    taken that.  Batches older than an applied one are merged on their own, so
+    that they don't undo what newer ones brought.  ``ids`` are the landed
+    batches, when the caller knows them.  With ``in_parts``, ``landed`` may
+    bring further rows of batches that were applied before.
     """
-    current = bronze.version()
-    new = sorted(set(ids) - bronze.applied_batches())
-    late = [b for b in new if current is not None and b <= current]
-    if late:
-        raise ValueError(f"batches {late} were delivered after batch {current} had been applied")
-    return new
+    applied = bronze.applied_batches()
+    ids = batch_ids(landed) if ids is None else ids
+    new = new_batches(bronze, ids)
+    newest = max(applied, default=None)
+    on_time = [b for b in new if newest is None or b > newest]
+    again = set(ids) & applied.keys() - set(bronze.notice()["withdrawn"]) if in_parts else set()
+    for late in sorted({*new, *again} - {*on_time}):
+        merge_late_batch(bronze, landed, late)
+    if on_time:
+        ahead = max(0, (bronze.version() or 0) + 1 - on_time[0])
+        changes = bronze_changes(landed.where(F.col(BATCH).isin(on_time)), bronze.read())
+        if ahead:
+            changes = changes.withColumn(COMMIT_VERSION, F.col(COMMIT_VERSION) + ahead)
+        bronze.commit(changes, on_time[-1] + ahead, applied={b: b + ahead for b in on_time})
+    return bronze.version()
 
 
-def merge_into_bronze(bronze: LayerTable, landed: DataFrame, ids: list[int] | None = None) -> int | None:
-    """Apply every landed batch that bronze has not applied yet; returns the version.
+# ---------------------------------------------------------------------------
+# Corrections: late and withdrawn batches
+# ---------------------------------------------------------------------------
+
+def _correction(rows: DataFrame, stored: DataFrame | None, version: int, time: Column) -> DataFrame:
+    """Change rows of upserting ``rows``, at most one per id, as one version."""
+    keyed = rows.where(F.col(KEY).isNotNull()).withColumn("_v", F.lit(version).cast("bigint"))
+    keyless = rows.where(F.col(KEY).isNull()).withColumn("_v", F.lit(version).cast("bigint"))
+    pairs = change_pairs(keyed, KEY, "_v", stored=stored, carry=["_v"])
+    return pairs_to_changes(pairs, time).unionByName(keyless_inserts(keyless, "_v", time).drop("_v"))
+
+
+def _outdated_rows(bronze: LayerTable) -> str:
+    return f"{bronze.base}/outdated"
+
 
-    ``ids`` are the landed batches, when the caller knows them.
+def merge_late_batch(bronze: LayerTable, landed: DataFrame, batch: int) -> int:
+    """Merge a batch, or more rows of it, that arrived after newer ones, as one new version.
+
+    A row replaces the stored one only if it comes later in the order of
+    batches and, within the batch, of extraction; so the order of arrival never
+    changes the table, and rows that arrive again change nothing.  A row that
+    the API wrote stays.  Rows that come too late are kept aside: they return
+    if the batch that outranks them is withdrawn.
     """
-    new = new_batches(bronze, batch_ids(landed) if ids is None else ids)
-    if not new:
+    applied = bronze.applied_batches()
+    version = bronze.version() + 1
+    stored, rows = align_schemas(bronze.read(), landed.where(F.col(BATCH) == batch))
+    keyed, keyless = keep_last_deliveries(rows, KEY, BATCH, WITHIN_BATCH_ORDER, DELIVERY)
+    place = F.struct(BATCH, *WITHIN_BATCH_ORDER)
+    held = restrict_to_keys(stored, keyed.select(KEY), KEY, "left_semi").select(
+        KEY, place.alias("_held"), F.col(BATCH).isNull().alias("_by_api"))
+    ranked = keyed.join(held, KEY, "left").withColumn(
+        "_wins", F.col("_held").isNull() | (~F.col("_by_api") & (place > F.col("_held"))))
+    outdated = ranked.where(~F.col("_wins") & (place != F.col("_held"))).select(*keyed.columns)
+    outdated.write.mode("append").parquet(_outdated_rows(bronze))
+    keyless = undelivered(keyless, stored.where(F.col(KEY).isNull()))
+    winning = ranked.where("_wins").select(*keyed.columns).unionByName(keyless)
+    if batch in applied and winning.isEmpty():
         return bronze.version()
-    pending = landed.where(F.col(BATCH).isin(new))
-    return bronze.commit(bronze_changes(pending, bronze.read()), new[-1], batches=new)
+    time = F.lit(rows.agg(F.max(COMMIT_TIME)).first()[0]).cast("timestamp")
+    return bronze.commit(_correction(winning, stored, version, time), version,
+                         applied={} if batch in applied else {batch: version})
+
+
+def undelivered(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose delivery is not stored yet."""
+    return rows.join(stored.select(*DELIVERY), list(DELIVERY), "left_anti").select(*rows.columns)
+
+
+def withdraw_from_bronze(bronze: LayerTable, batch: int) -> int:
+    """Undo what a merged batch brought, as one new version; returns the version.
+
+    Each stored row of the batch gives way to the newest row that its district
+    has from another batch, or is deleted if there is none.  These rows are
+    found in the change rows since the first withdrawn batch was merged, and
+    among the outdated rows of late batches.
+    """
+    applied, withdrawn = bronze.applied_batches(), bronze.notice()["withdrawn"]
+    if batch in withdrawn:
+        return bronze.version()
+    if batch not in applied:
+        raise ValueError(f"batch {batch} was never merged")
+    version = bronze.version() + 1
+    out = [*withdrawn, batch]
+    stored = bronze.read()
+    wrong = stored.where(F.col(BATCH) == batch)
+    history = bronze.read_changes(after=min(applied[b] for b in out) - 1).drop(*CHANGE_COLUMNS)
+    if path_exists(bronze.spark, _outdated_rows(bronze)):
+        outdated = bronze.spark.read.option("mergeSchema", "true").parquet(_outdated_rows(bronze))
+        history = history.unionByName(outdated, allowMissingColumns=True)
+    others = history.where(~F.col(BATCH).isin(out) | F.col(BATCH).isNull())
+    restored = last_per_key(restrict_to_keys(others, wrong.select(KEY), KEY, "left_semi"),
+                            [KEY], [BATCH, *WITHIN_BATCH_ORDER])
+    time = F.lit(stored.agg(F.max(COMMIT_TIME)).first()[0]).cast("timestamp")
+    replaced = _correction(restored.select(*stored.columns), stored, version, time)
+    found = restored.select(KEY)
+    deleted = (wrong.where(F.col(KEY).isNotNull()).join(found, KEY, "left_anti").select(*stored.columns)
+               .unionByName(wrong.where(F.col(KEY).isNull()))
+               .select("*", F.lit(DELETE).alias(CHANGE_TYPE), F.lit(version).cast("bigint").alias(COMMIT_VERSION),
+                       time.alias(COMMIT_TIMESTAMP)))
+    return bronze.commit(replaced.unionByName(deleted), version, withdrawn=[batch])
+
+
+def withdraw_batch(layers: HousingLayers, batch: int) -> int:
+    """Withdraw a faulty batch from bronze, silver and gold, as if it had never landed.
+
+    The batch counts as applied from then on, so a rerun does not merge it again.
+    """
+    version = withdraw_from_bronze(layers.bronze, batch)
+    promote_to_silver(layers.bronze, layers.silver)
+    promote_to_gold(layers.silver, layers.gold)
+    return version
 
 
 # ---------------------------------------------------------------------------
@@ -150,8 +252,9 @@ def silver_changes(bronze_changes_df: DataFrame, stored: DataFrame | None) -> Da
         _, keyless = align_schemas(stored, keyless)
     pairs = change_pairs(keyed, KEY, "_v", stored=stored_al, op="_op", carry=["_v", "_ts"])
     changes = pairs_to_changes(pairs, F.col("_ts"))
-    inserts = keyless_inserts(keyless.drop("_op"), "_v", F.col("_ts")).drop("_v", "_ts")
-    return changes.unionByName(inserts)
+    without_key = keyless_inserts(keyless, "_v", F.col("_ts")).withColumn(
+        CHANGE_TYPE, F.when(F.col("_op") == F.lit(DELETE_OP), F.lit(DELETE)).otherwise(F.lit(INSERT)))
+    return changes.unionByName(without_key.drop("_v", "_ts", "_op"))
 
 
 def promote_to_silver(bronze: LayerTable, silver: LayerTable, upto: int | None = None) -> int | None:
@@ -173,7 +276,7 @@ def promote_to_silver(bronze: LayerTable, silver: LayerTable, upto: int | None =
     else:
         fresh = drop_preimages(bronze.read_changes(after=current, upto=target))
         changes = silver_changes(fresh, silver.read())
-    silver.commit(changes, target)
+    silver.commit(changes, target, withdrawn=bronze.notice()["withdrawn"])
     return target
 
 
@@ -224,9 +327,9 @@ def run_layers(spark: SparkSession, batches: DataFrame, root: str,
     ``runs`` groups batch ids (default: one batch per run, ascending).  Each
     run lands its batches, merges them into bronze, then promotes silver and
     gold up to its newest batch.  Batches a layer already applied are skipped,
-    so rerunning after a stop completes the work without repeating it; a batch
-    that arrives after a newer one was applied raises an error.  A
-    failing layer raises before any later layer runs.
+    so rerunning after a stop completes the work without repeating it.  A
+    failing layer raises before any later layer runs.  The catalog shows the
+    tables as they are after the last run.
     """
     layers = HousingLayers(spark, root, dataset)
     if runs is None:
@@ -236,15 +339,17 @@ def run_layers(spark: SparkSession, batches: DataFrame, root: str,
     for run in runs:
         if not run:
             continue
-        last = max(run)
         todo = new_batches(layers.bronze, run)
         if todo:
             landed = land(layers, batches.where(F.col(BATCH).isin(todo)), todo)
             merge_into_bronze(layers.bronze, landed, todo)
+        last = max(layers.bronze.applied_batches()[b] for b in run)
         if stop >= 1:
             promote_to_silver(layers.bronze, layers.silver, upto=last)
         if stop >= 2:
             promote_to_gold(layers.silver, layers.gold, upto=last)
+    layers.bronze.publish()
+    layers.silver.publish()
     return layers
 
 

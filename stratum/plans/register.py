@@ -11,6 +11,8 @@ from stratum.sources.files import overwrite_parquet
 from stratum.sources.relational import read_ranges
 from stratum.session import read_source, work_folder
 
+EARTH_RADIUS_KM = 6371.0
+MOST_SEATS = 10_000
 SENSITIVE_COLUMNS = ("contact_email", "contact_phone")
 REGISTER_ATTRIBUTES = ("county_code", "tract_name", "zip_code", "updated_at", "is_active")
 REGISTER_COLUMNS = ("district_id", "county_code", "tract_name", "zip_code", "contact_email",
@@ -58,6 +60,49 @@ def district_county_validation(spark: SparkSession, folder: str) -> DataFrame:
                          F.when(status == "ok", F.col("county_name")).alias("county_name"))
 
 
+def county_of(register: DataFrame, county_list: DataFrame) -> DataFrame:
+    """Register rows with ``known_code`` and ``county_name``, null where their county code is not in the list."""
+    names = county_list.select(F.col("county_code").alias("_code"), F.col("county_code").alias("known_code"), "county_name")
+    return lookup_join(register.withColumn("_code", clean_code("county_code")), names, ["_code"],
+                       ["district_id"], "left").drop("_code")
+
+
+def great_circle_km(longitude: Column, latitude: Column, other_longitude: Column, other_latitude: Column) -> Column:
+    """Distance in km between two places in degrees, on a sphere (haversine formula)."""
+    half = [F.sin(F.radians(b - a) / 2) for a, b in ((latitude, other_latitude), (longitude, other_longitude))]
+    h = half[0] * half[0] + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * half[1] * half[1]
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def nearest_seat(places: DataFrame, county_list: DataFrame) -> DataFrame:
+    """``places`` with county_code, county_name and distance_km of the nearest county seat.
+
+    The seats, 10,000 at most, travel with the plan, so places are neither
+    shuffled nor joined.  Ties go to the smallest code; a place without a
+    valid longitude and latitude gets nulls.
+    """
+    seats = county_list.select("county_code", "county_name", "seat_longitude", "seat_latitude").limit(MOST_SEATS + 1).collect()
+    if len(seats) > MOST_SEATS:
+        raise ValueError(f"more than {MOST_SEATS} county seats")
+    longitude, latitude = F.col("longitude"), F.col("latitude")
+    listed = F.array(*[F.struct(*map(F.lit, seat)) for seat in seats])
+    ranked = F.transform(listed, lambda seat: F.struct(
+        great_circle_km(longitude, latitude, seat["col3"], seat["col4"]).alias("distance_km"),
+        seat["col1"].alias("county_code"), seat["col2"].alias("county_name")))
+    # NaN lies above every number, so it is outside too
+    valid = longitude.between(-180, 180) & latitude.between(-90, 90)
+    return places.withColumn("_seat", F.when(valid, F.array_min(ranked))).select(
+        *places.columns, "_seat.county_code", "_seat.county_name", "_seat.distance_km")
+
+
+def assign_nearest_county(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest county seat for each district whose county is unknown."""
+    bronze = final_bronze(housing_batches(spark, folder), ("id", "longitude", "latitude")).where(F.col("id").isNotNull())
+    known = county_of(districts(spark, folder), counties(spark, folder)).where(F.col("known_code").isNotNull())
+    unknown = bronze.join(known.select(F.col("district_id").alias("id")), "id", "left_anti")
+    return nearest_seat(unknown, counties(spark, folder)).select("id", "county_code", "county_name", "distance_km")
+
+
 def district_key_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered but missing from the register, and register ids never delivered."""
     delivered = (housing_batches(spark, folder).where(F.col("id").isNotNull())

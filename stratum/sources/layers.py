@@ -1,28 +1,32 @@
-"""Layer tables on plain Parquet: a snapshot per committed version plus change rows.
+"""Layer tables on plain Parquet: change rows per version and snapshots at intervals.
 
 Layout of one table::
 
     <root>/<layer>/<dataset>/changes/_commit_version=<n>/   change rows of version n
-    <root>/<layer>/<dataset>/snapshot/v=<n>/                all rows after version n
     <root>/<layer>/<dataset>/commits/<n>.json               notice of committed version n
+    <root>/<layer>/<dataset>/snapshot/v=<n>/                all rows after version n
+
+A run writes its change rows, then its notice, which appears whole or not at
+all and is the commit point: readers and streams only see versions that have
+one, and a run that stopped half way simply rewrites its own change rows when
+started again.  So a commit costs what its changes cost.  A snapshot of the
+whole table follows every ``snapshot_every`` commits; the current rows are the
+newest snapshot and the change rows after it.
 
-A run writes its change rows first, then builds the new snapshot from the
-previous snapshot and the change files it just wrote, so both always agree.
-The snapshot's ``_SUCCESS`` marker is the commit point: readers only see
-versions with a committed snapshot, and a run that stopped half way simply
-rewrites its own uncommitted folders when started again.  A new snapshot
-folder per version means no job ever overwrites a folder its own plan reads.
-Streams follow the notices, so they never meet change rows of a stopped run.
-
-The table is also registered in the session catalog as ``<layer>.<dataset>``
-(an external Parquet table over the newest snapshot) with a table property
-recording that change rows are kept.
+A notice also lists the delivered batches that the table contains, the version
+that applied each, and those withdrawn since.
+
+``publish`` writes a snapshot of the current version and registers it in the
+session catalog as ``<layer>.<dataset>``, an external Parquet table with a
+property recording that change rows are kept.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.operators.changes import (
-    CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, apply_changes,
+    COMMIT_TIMESTAMP, COMMIT_VERSION, apply_changes,
 )
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
+_NOTICE = re.compile(r"^(\d+)\.json$")
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -101,46 +106,64 @@ def table_identifier(layer: str, dataset: str) -> str:
 # ---------------------------------------------------------------------------
 
 class LayerTable:
-    """One keyed table of a layer, with its change rows and version history."""
+    """One keyed table of a layer, with its change rows and version history.
+
+    ``delivery`` names the columns that tell rows without a key apart.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layer: str, dataset: str,
-                 key: str | None = "id", change_feed: bool = True):
+                 key: str | None = "id", change_feed: bool = True, snapshot_every: int = 10,
+                 delivery: Sequence[str] = ()):
         self.spark = spark
         self.layer = layer
         self.dataset = dataset.strip("/")
         self.key = key
         self.change_feed = change_feed
+        self.snapshot_every = snapshot_every
+        self.delivery = tuple(delivery)
         self.base = f"{root.rstrip('/')}/{layer}/{self.dataset}"
         self.snapshot_root = f"{self.base}/snapshot"
         self.changes_root = f"{self.base}/changes"
         self.commits_root = f"{self.base}/commits"
         self.identifier = table_identifier(layer, self.dataset)
         self._registered = False
+        self._written: set[str] = set()
 
     # -- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.snapshot_root):
-            m = _VERSION_DIR.match(name)
-            if m and path_exists(self.spark, f"{self.snapshot_root}/{name}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        """Committed versions, ascending; a run of several batches commits its last one."""
+        names = (_NOTICE.match(name) for name in list_children(self.spark, self.commits_root))
+        return sorted(int(name.group(1)) for name in names if name)
 
     def version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
+    def snapshots(self) -> list[int]:
+        """Committed versions that have a complete snapshot, ascending."""
+        found = (_VERSION_DIR.match(name) for name in list_children(self.spark, self.snapshot_root))
+        stored = {int(name.group(1)) for name in found if name}
+        return [v for v in self.versions()
+                if v in stored and path_exists(self.spark, f"{self.snapshot_path(v)}/_SUCCESS")]
+
     def snapshot_path(self, version: int) -> str:
         return f"{self.snapshot_root}/v={version:010d}"
 
+    def notice(self) -> dict:
+        """What the newest commit says of the table: applied batches, withdrawn ones, and its own notes."""
+        current = self.version()
+        text = None if current is None else read_marker(self.spark, f"{self.commits_root}/{current:010d}.json")
+        return {"applied": {}, "withdrawn": [], "notes": {}} | (json.loads(text) if text else {})
+
+    def applied_batches(self) -> dict[int, int]:
+        """Each delivered batch that was merged, and the version that did it; withdrawn ones included."""
+        return {int(batch): version for batch, version in self.notice()["applied"].items()}
+
     # -- reads --------------------------------------------------------------
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The committed snapshot at ``version`` (default: newest), or None."""
-        if version is None:
-            version = self.version()
-            if version is None:
-                return None
-        return self.spark.read.parquet(self.snapshot_path(version))
+        """The table after ``version`` (default: the newest committed one), or None."""
+        version = self.version() if version is None else version
+        return None if version is None else self.read_as_of(version)
 
     def read_changes(self, after: int | None = None, upto: int | None = None,
                      since: datetime | None = None) -> DataFrame | None:
@@ -156,6 +179,9 @@ class LayerTable:
         if current is None:
             return None
         upto = current if upto is None else min(upto, current)
+        cleaned = self.oldest_change() or 0
+        if (after or 0) < cleaned:
+            raise ValueError(f"changes up to version {cleaned} have been cleaned up")
         if since is None:
             return self.read_changes_uncommitted(after, upto)
         micros = int(since.timestamp()) * 1_000_000 + since.microsecond
@@ -181,77 +207,112 @@ class LayerTable:
     def read_as_of(self, version: int) -> DataFrame | None:
         """The table as it stood after ``version``, rebuilt from stored history:
         the newest snapshot at or before it, plus the change rows after that."""
-        committed = [v for v in self.versions() if v <= version]
-        base_version = committed[-1] if committed else None
-        if base_version == version:
-            return self.read(version)
+        base_version = max((v for v in self.snapshots() if v <= version), default=None)
+        base = None if base_version is None else self.spark.read.parquet(self.snapshot_path(base_version))
+        if base_version is not None and base_version >= min(version, self.version()):
+            return base
         changes = self.read_changes(after=base_version, upto=version)
-        base = self.read(base_version) if base_version is not None else None
         if changes is None:
             return base
-        return apply_changes(base, changes, self.key)
+        return apply_changes(base, changes, self.key, self.delivery if self.notice()["withdrawn"] else ())
 
     # -- writes -------------------------------------------------------------
-    def applied_batches(self) -> set[int]:
-        """Ids of the batches that committed versions contain."""
-        committed = set(self.versions())
-        lines = (read_marker(self.spark, f"{self.base}/_batches.txt") or "").splitlines()
-        runs = (line.split(":") for line in lines)
-        return {int(b) for version, ids in runs if int(version) in committed for b in ids.split(",")}
-
-    def _remember_batches(self, version: int, ids: list[int]) -> None:
-        """Note a run's batches; the note counts once the version is committed."""
-        path, committed = f"{self.base}/_batches.txt", set(self.versions())
-        lines = [line for line in (read_marker(self.spark, path) or "").splitlines()
-                 if int(line.split(":")[0]) in committed]
-        write_marker(self.spark, path, "\n".join([*lines, f"{version}:{','.join(map(str, ids))}"]))
-
-    def commit(self, changes: DataFrame, version: int,
-               snapshot: DataFrame | None = None, batches: list[int] | None = None) -> int:
-        """Record one run: write ``changes`` (partitioned by ``_commit_version``),
-        then the snapshot of ``version``, then point the catalog at it.
-
-        Without an explicit ``snapshot`` it is built from the previous snapshot
-        and the change files just written.  ``batches`` are the ids of the
-        delivered batches that the run applies.
+    def commit(self, changes: DataFrame, version: int, snapshot: DataFrame | None = None,
+               applied: dict[int, int] | None = None, withdrawn: Sequence[int] = (),
+               notes: dict | None = None) -> int:
+        """Record one run: write ``changes`` (partitioned by ``_commit_version``), then its notice.
+
+        ``snapshot`` holds the whole table, for tables whose change rows don't
+        suffice to rebuild it.  ``applied`` are the delivered batches that the
+        run merges, each with its version, ``withdrawn`` those it takes back,
+        and ``notes`` what the next run needs to know.
         """
+        before = self.notice()
         previous = self.version()
         if previous is not None and version <= previous:
             raise ValueError(f"version {version} is not after committed version {previous}")
-        if batches:
-            self._remember_batches(version, batches)
         if self.change_feed:
             self._remember_schema(changes.schema)
             (changes.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(COMMIT_VERSION)
                 .parquet(self.changes_root))
-            # a first run without changes leaves nothing to read back
             stored = self.read_changes_uncommitted(previous, version)
-            changes = changes if stored is None else stored
-            if COMMIT_TIMESTAMP in changes.columns:
-                self._remember_times(changes)
-        if snapshot is None:
-            base = self.read(previous) if previous is not None else None
-            snapshot = apply_changes(base, changes, self.key)
-        snapshot.write.mode("overwrite").parquet(self.snapshot_path(version))
-        self.announce()
-        self.register(version)
+            # a first run without changes leaves nothing to read back
+            if stored is not None and COMMIT_TIMESTAMP in stored.columns:
+                self._remember_times(stored)
+        if snapshot is not None:
+            snapshot.write.mode("overwrite").parquet(self.snapshot_path(version))
+        self._written |= {f"{self.changes_root}/{COMMIT_VERSION}={v}" for v in range((previous or 0) + 1, version + 1)}
+        self._announce({"version": version, "applied": before["applied"] | (applied or {}),
+                        "withdrawn": sorted({*before["withdrawn"], *withdrawn}),
+                        "notes": before["notes"] | (notes or {})})
+        if snapshot is not None:
+            self.register(version)
+        elif len([v for v in self.versions() if v > max(self.snapshots(), default=-1)]) >= self.snapshot_every:
+            self.publish()
         return version
 
-    def announce(self) -> None:
-        """Write a notice for each committed version that has none yet.
+    def _announce(self, notice: dict) -> None:
+        """Write the notice of a version: the commit point."""
+        name = f"{notice['version']:010d}.json"
+        write_marker(self.spark, f"{self.commits_root}/_{name}", json.dumps(notice))
+        fs, draft = _fs_path(self.spark, f"{self.commits_root}/_{name}")
+        if not fs.rename(draft, _fs_path(self.spark, f"{self.commits_root}/{name}")[1]):
+            raise RuntimeError(f"version {notice['version']} of {self.base} was committed by another run")
 
-        A notice appears whole or not at all.  One that a stopped run still
-        owes is written by the next call.
+    def publish(self) -> None:
+        """Write a snapshot of the current version, if it has none, and register it in the catalog."""
+        current = self.version()
+        if current is None:
+            return
+        if current not in self.snapshots():
+            self.read(current).write.mode("overwrite").parquet(self.snapshot_path(current))
+            self._written.add(self.snapshot_path(current))
+        self.register(current)
+
+    # -- named readers ------------------------------------------------------
+    def position(self, reader: str) -> int:
+        """The last version that a named reader has taken, 0 at first."""
+        return int(read_marker(self.spark, f"{self.base}/readers/{reader}.txt") or 0)
+
+    def unread(self, reader: str) -> DataFrame | None:
+        """Change rows that the reader has not confirmed yet; a stopped read gets them again."""
+        return self.read_changes(after=self.position(reader))
+
+    def confirm(self, reader: str, version: int) -> None:
+        """Move a reader's position once it has dealt with all changes up to ``version``."""
+        write_marker(self.spark, f"{self.base}/readers/{reader}.txt", str(version))
+
+    def oldest_change(self) -> int | None:
+        """The version up to which change rows have been cleaned up, or None."""
+        text = read_marker(self.spark, f"{self.base}/_cleaned.txt")
+        return None if text is None else int(text)
+
+    def clean_up(self, readers: Sequence[str]) -> None:
+        """Delete change rows that all ``readers`` have taken, and snapshots older than the newest.
+
+        The current rows stay complete: they get a snapshot of their own
+        first.  Only folders that this object wrote are deleted.
         """
-        known = set(list_children(self.spark, self.commits_root))
-        for version in self.versions():
-            name = f"{version:010d}.json"
-            if name not in known:
-                write_marker(self.spark, f"{self.commits_root}/_{name}", json.dumps({"version": version}))
-                fs, draft = _fs_path(self.spark, f"{self.commits_root}/_{name}")
-                fs.rename(draft, _fs_path(self.spark, f"{self.commits_root}/{name}")[1])
+        taken = min(self.position(reader) for reader in readers)
+        if taken <= (self.oldest_change() or 0):
+            return
+        self.publish()
+        write_marker(self.spark, f"{self.base}/_cleaned.txt", str(taken))
+        keep = self.snapshot_path(self.snapshots()[-1])
+        for path in sorted(self._written):
+            old = int(path.rsplit("=", 1)[1])
+            if path.startswith(self.changes_root) and old <= taken or path.startswith(self.snapshot_root) and path != keep:
+                fs, folder = _fs_path(self.spark, path)
+                fs.delete(folder, True)
+                self._written.discard(path)
+
+    def stored_versions(self) -> list[int]:
+        """Versions whose change rows are still stored, ascending."""
+        prefix = f"{COMMIT_VERSION}="
+        found = [int(name[len(prefix):]) for name in list_children(self.spark, self.changes_root) if name.startswith(prefix)]
+        return sorted(v for v in found if v <= (self.version() or 0))
 
     def _remember_schema(self, schema: T.StructType) -> None:
         """Record the change-row schema (a superset of every older one, since
@@ -287,18 +348,26 @@ class LayerTable:
         return df.select(*cols, v.cast("bigint").alias(COMMIT_VERSION))
 
     def register(self, version: int) -> None:
-        """Create ``<layer>.<dataset>`` over the snapshot and flag its change feed."""
+        """Create ``<layer>.<dataset>`` over the snapshot and flag its change feed.
+
+        If that name belongs to a table in another folder, this one gets the
+        name with a short digest of its own folder behind it.
+        """
         spark = self.spark
         location = self.snapshot_path(version).replace("'", "\\'")
         if not self._registered:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.layer}`")
+            if self._owner() not in (None, self.changes_root):
+                digest = hashlib.sha256(self.base.encode()).hexdigest()[:12]
+                self.identifier = table_identifier(self.layer, f"{self.dataset}_{digest}")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} USING parquet "
                       f"LOCATION '{location}'")
             self._registered = True
         spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION '{location}'")
         listed = {name.lower() for name in spark.table(self.identifier).columns}
         added = [f"`{field.name}` {field.dataType.simpleString()}"
-                 for field in self.read(version).schema if field.name.lower() not in listed]
+                 for field in spark.read.parquet(self.snapshot_path(version)).schema
+                 if field.name.lower() not in listed]
         if added:
             spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({', '.join(added)})")
         flag = "true" if self.change_feed else "false"
@@ -306,12 +375,9 @@ class LayerTable:
                   f"('stratum.changeFeed' = '{flag}', 'stratum.version' = '{version}', "
                   f"'stratum.changes' = '{self.changes_root}')")
 
-
-def empty_changes(schema: T.StructType, spark: SparkSession) -> DataFrame:
-    """An empty change-row frame for ``schema``."""
-    fields = list(schema.fields) + [
-        T.StructField(CHANGE_TYPE, T.StringType()),
-        T.StructField(COMMIT_VERSION, T.LongType()),
-        T.StructField(COMMIT_TIMESTAMP, T.TimestampType()),
-    ]
-    return spark.createDataFrame([], T.StructType(fields))
+    def _owner(self) -> str | None:
+        """The change folder of the table that has this one's catalog name, or None."""
+        if not self.spark.catalog.tableExists(self.identifier):
+            return None
+        properties = {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect()}
+        return properties.get("stratum.changes", "")

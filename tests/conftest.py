@@ -9,6 +9,8 @@ from stratum.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="stratum-tests")
+    # plans are compared as text, so they must not be shortened
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-tests-"))
     yield session

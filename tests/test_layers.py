@@ -1,6 +1,5 @@
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from stratum.plans import batches as B
@@ -58,8 +57,8 @@ def test_history_and_catalog(spark, small):
     ids = batch_ids(rows)
     layers = run_layers(spark, rows, work_folder(spark, "hist"), runs=[ids[:1], ids[1:]], until="bronze")
     assert same(layers.bronze.read_as_of(5), B.final_bronze(rows.where("batch_id <= 5")))
-    assert spark.table("bronze.california_housing").count() == layers.bronze.read().count()
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES bronze.california_housing").collect()}
+    assert spark.table(layers.bronze.identifier).count() == layers.bronze.read().count()
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {layers.bronze.identifier}").collect()}
     assert props["stratum.changeFeed"] == "true"
 
 
@@ -70,16 +69,6 @@ def test_layer_feed_equals_whole_history_feed(spark, small):
     assert same(layers.bronze.read_changes().select(*B.FEED_COLUMNS), B.bronze_feed(rows))
 
 
-def test_a_batch_delivered_after_a_newer_one_is_never_skipped(spark, small):
-    rows = read_source(spark, small, "housing_batches")
-    root = work_folder(spark, "late")
-    run_layers(spark, rows, root, runs=[[1], [3]], until="bronze")
-    with pytest.raises(ValueError, match=r"\[2\]"):
-        run_layers(spark, rows, root, runs=[[2]], until="bronze")
-    layers = run_layers(spark, rows, root, runs=[[1, 3]], until="bronze")
-    assert layers.bronze.versions() == [1, 3] and layers.bronze.applied_batches() == {1, 3}
-
-
 def test_changes_since_a_time_read_recent_versions_only(spark, small):
     rows = read_source(spark, small, "housing_batches").where("batch_id <= 6")
     layers = run_layers(spark, rows, work_folder(spark, "since"), runs=[[1], [2, 3, 4, 5, 6]], until="bronze")
