@@ -42,8 +42,8 @@ def effective_records(records: DataFrame, run: str) -> DataFrame:
     return last.withColumn("_known", known).where(F.col("_known").isNull() | (F.col("changed_at") > F.col("_known"))).drop("_known")
 
 
-def merge_alternating(bronze: LayerTable, batches: DataFrame, records: DataFrame, runs: int | None = None) -> int:
-    """Merge all batches and API records that bronze has not taken yet, ``runs`` runs at most.
+def merge_alternating(bronze: LayerTable, batches: DataFrame, records: DataFrame, most: int | None = None) -> int:
+    """Merge all batches and API records that bronze has not taken yet, or the next ``most`` batches.
 
     ``records`` are all saved API records, those already taken included: these
     tell which later ones are news.  The table remembers its batches and the
@@ -59,7 +59,7 @@ def merge_alternating(bronze: LayerTable, batches: DataFrame, records: DataFrame
     if not landed and newest <= taken:
         return done
     total = 2 * len(landed) + 1
-    runs = total if runs is None else min(runs, total)
+    runs = total if most is None or most >= len(landed) else 2 * most
 
     # API runs are done + 1, done + 3, ...; each ends when the batch after it landed
     ends, latest = [], taken
@@ -91,10 +91,10 @@ def merge_alternating(bronze: LayerTable, batches: DataFrame, records: DataFrame
 
 
 def merged_layers(spark: SparkSession, folder: str, name: str) -> HousingLayers:
-    """All batches and API changes in bronze, merged in two goes: the first ten runs, then the rest."""
+    """All batches and API changes in bronze, merged in two goes: five batches, then the rest."""
     layers = HousingLayers(spark, work_folder(spark, name))
     batches, records = housing_batches(spark, folder), api_records(spark, folder)
-    merge_alternating(layers.bronze, batches, records, runs=10)
+    merge_alternating(layers.bronze, batches, records, most=5)
     merge_alternating(layers.bronze, batches, records)
     return layers
 

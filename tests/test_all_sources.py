@@ -59,7 +59,7 @@ def test_batches_and_api_changes_alternate(spark, small):
 def test_a_rerun_of_alternating_sources_changes_nothing(spark, small):
     bronze = HousingLayers(spark, work_folder(spark, "alternating")).bronze
     rows, records = B.housing_batches(spark, small).where("batch_id <= 3"), api.api_records(spark, small)
-    assert all_sources.merge_alternating(bronze, rows, records, runs=3) == 3
+    assert all_sources.merge_alternating(bronze, rows, records, most=1) == 2
     assert all_sources.merge_alternating(bronze, rows, records) == 7
     assert all_sources.merge_alternating(bronze, rows, records) == 7
 
