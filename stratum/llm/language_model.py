@@ -26,7 +26,7 @@ from stratum.session import read_source
 
 FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 SHARD_TOKENS = 2_000_000
 WORD_BYTES = 7
 TEXTS_AT_ONCE = 1000

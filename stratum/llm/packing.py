@@ -25,8 +25,10 @@ from stratum.session import read_source, work_folder
 CAPACITY = 4096
 END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 100_000
 
+# White space to Python, but not to tokenizers.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 _PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 
 
@@ -34,36 +36,39 @@ class WordTokenizer:
     """Token ids of texts whose tokenizer drops white space, one cached word at a time.
 
     The result equals encoding the whole text, since no token spans white
-    space.  The cache is emptied when it holds ``CACHED_WORDS`` words.
+    space.  Words are cached in two generations of about ``CACHED_WORDS``
+    each, so frequent ones stay and a worker's memory has a bound.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if _SEPARATORS.search(text):
+            return self._ids(text)
+        if len(self.words) > CACHED_WORDS:
+            self.older, self.words = self.words, {}
         known, words = self.words, text.split()
-        missing = [word for word in set(words) if word not in known]
-        if missing:
-            if len(known) + len(missing) > CACHED_WORDS:
-                known.clear()
-                missing = set(words)
-            for word in missing:
-                known[word] = self._word(word)
+        for word in set(words):
+            if word not in known:
+                known[word] = self.older.get(word) or self._word(word)
         return b"".join([known[word] for word in words])
 
+    def _ids(self, text: str) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
     def _word(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
-        if plain:
-            model = self.tokenizer.model
-            ids = [token.id for part in plain.groups() if part for token in model.tokenize(part.lower())]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        if not plain:
+            return self._ids(word)
+        model = self.tokenizer.model
+        return b"".join([token.id.to_bytes(4, "little") for part in plain.groups() if part
+                         for token in model.tokenize(part.lower())])
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}

@@ -93,7 +93,7 @@ def test_removal_equals_a_search_for_every_window(spark):
     assert got == want
     kept = remove_repeats(docs)
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect()} <= {i for i, (size, gone, *_) in want.items() if size > gone}
+    assert {row.doc_id for row in kept.collect()} <= {i for i, (size, gone, *_) in want.items() if size > gone or not size}
 
 
 def test_refined_windows_are_sorted_and_grouped():

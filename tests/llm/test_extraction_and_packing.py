@@ -48,10 +48,9 @@ def test_plan_places_every_piece_once():
 def test_packed_ids_and_places(spark):
     from tokenizers import Tokenizer
 
-    texts = ["Hello, world! It's 2024.", None, "", "Ça va? naïve ĐÀ́ <|endoftext|> x", "word " * 9000, "Hello, world! It's 2024."]
+    texts = ["Hello, world! It's 2024.", None, "", "Ça va? naïve ĐÀ́ <|endoftext|> x<|endoftext|>y", "one\x1ctwo three\u2003four", "word " * 9000, "Hello, world! It's 2024."]
     rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), TOKENIZER).collect()
     whole = Tokenizer.from_file(TOKENIZER)
-    whole.encode_special_tokens = True
     want = set()
     for i, text in enumerate(texts):
         ids = whole.encode(text or "", add_special_tokens=False).ids + [1]
