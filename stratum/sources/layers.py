@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.operators.changes import (
-    COMMIT_TIMESTAMP, COMMIT_VERSION, apply_changes,
+    CHANGE_COLUMNS, COMMIT_TIMESTAMP, COMMIT_VERSION, apply_changes,
 )
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
@@ -213,9 +213,14 @@ class LayerTable:
             return base
         changes = self.read_changes(after=base_version, upto=version)
         if changes is None:
-            return base
+            return self._without_rows() if base is None else base
         return apply_changes(base, changes, self.key, self.delivery if self.notice()["withdrawn"] else ())
 
+    def _without_rows(self) -> DataFrame:
+        """The table as it is when no run has changed anything yet."""
+        fields = [f for f in self.changes_schema().fields if f.name not in CHANGE_COLUMNS]
+        return self.spark.createDataFrame([], T.StructType(fields))
+
     # -- writes -------------------------------------------------------------
     def commit(self, changes: DataFrame, version: int, snapshot: DataFrame | None = None,
                applied: dict[int, int] | None = None, withdrawn: Sequence[int] = (),
