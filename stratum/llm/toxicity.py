@@ -1,9 +1,10 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
 One model is learnt from texts labelled toxic, one from ordinary texts.  Both
-predict the next character of a word from the characters before it, discount
-their own counts and back off to counts shared by both classes, so a rare
-expression is judged by the stems it is built from.  Toxic texts are mostly
+predict the next character of a word from the four before it, discount their
+own counts and back off to counts that both classes share: those of the same
+context, then continuation counts of ever shorter ones.  So a rare expression
+weighs no more than the stems it is built from.  Toxic texts are mostly
 ordinary words with some toxic ones, so the toxic likelihood of a word mixes
 both models.  The log-likelihood ratio per word, over the whole text, becomes
 a probability through a logistic curve fitted on labelled texts that took no
@@ -20,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stratum.llm.grouping import in_small_batches
-from stratum.llm.hashing import (FOLDED_CODES, PUNCTUATION, prefix_hash, span_hash, text_blocks,
-                                 text_bytes)
+from stratum.llm.hashing import PUNCTUATION, text_blocks, text_bytes
 from stratum.llm.labelled import FOLDS, HELD_OUT_FOLD, fold, labelled_sample
 from stratum.session import read_source
 
@@ -30,30 +30,52 @@ DISCOUNT = 0.75
 TOXIC_RATE = 0.01
 THRESHOLD = 0.7
 MAX_PER_CLASS = 6000
-MAX_GRAMS = 1_000_000
+EDGE = 32  # stands for the start and the end of a word
+FOLDED = np.arange(256, dtype=np.int64)
+FOLDED[65:91] += 32
+
+
+def _at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the wanted keys, 0 where unknown, and whether each is known; ``keys`` are sorted."""
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[place] == wanted
+    return np.where(known, values[place], 0.0), known
 
 
 @dataclass
 class ToxicityModel:
-    """Sorted character n-gram hashes, their log-likelihood ratios, and the logistic curve."""
+    """Log-likelihood ratios of known n-grams, those of backing off from each context, and the
+    logistic curve.  N-grams and contexts are sorted."""
 
-    keys: np.ndarray
+    grams: np.ndarray
     ratios: np.ndarray
+    contexts: np.ndarray
+    backoffs: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
 
+    def log_ratios(self, grams: np.ndarray) -> np.ndarray:
+        """log P(last character | context, toxic) - log P(last character | context, ordinary).
+
+        An unknown n-gram has the shared probability of its shorter forms in
+        both classes, which cancels out; what each class keeps for such
+        n-grams after the context remains.
+        """
+        ratio, known = _at(self.grams, self.ratios, grams)
+        return np.where(known, ratio, _at(self.contexts, self.backoffs, grams >> 8)[0])
+
     def evidence(self, column: pa.Array) -> np.ndarray:
         """Per text: a constant, the mean, root-normalised and total log ratio, log word count."""
         data, offsets = text_bytes(column)
         total, words = np.zeros(len(column)), np.zeros(len(column))
         for first, last, part, ends in text_blocks(data, offsets):
-            full, _, doc, word = _character_grams(part, ends)
-            if not len(full):
+            grams, doc, word = _character_grams(part, ends)
+            if not len(grams):
                 continue
-            at = np.minimum(np.searchsorted(self.keys, full), max(len(self.keys) - 1, 0))
-            ratio = np.where(self.keys[at] == full, self.ratios[at], 0.0) if len(self.keys) \
-                else np.zeros(len(full))
+            ratio = self.log_ratios(grams)
             begin = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             ratio = np.minimum(np.add.reduceat(ratio, begin), 30.0)
             mixed = np.log1p(TOXIC_RATE * np.expm1(ratio))
@@ -70,22 +92,24 @@ class ToxicityModel:
 
 
 def _character_grams(part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each character of each word and the end of the word: hashes of the character with
-    its context and of the context alone, the text's row and the word's start."""
-    separator = PUNCTUATION[part]
-    place = np.arange(len(part))
-    opens = separator.copy()
-    opens[offsets[:-1][offsets[:-1] < len(part)]] = True
-    begin = np.maximum.accumulate(np.where(opens, place, 0))
-    begin[1:] = np.where(separator[1:], begin[:-1], begin[1:])
-    used = ~separator
-    used[1:] |= separator[1:] & ~separator[:-1]
+    """For each character of each word and the end of the word: the character with up to four
+    before it, the text's row and the word's start.
+
+    The bytes of an n-gram are packed into one integer, the last one lowest.
+    """
+    separator, place = PUNCTUATION[part], np.arange(len(part))
+    after = np.ones(len(part), bool)
+    after[1:] = separator[:-1]
+    after[offsets[:-1][offsets[:-1] < len(part)]] = True  # texts do not run into each other
+    begin = np.maximum.accumulate(np.where(after & ~separator, place, 0))
+    used = ~separator | ~after
+    letters = np.where(separator, EDGE, FOLDED[part])
     place, begin = place[used], begin[used]
-    sums = prefix_hash(np.where(separator, 32, part).astype(np.uint8), FOLDED_CODES)
-    start = np.maximum(begin, place - ORDER + 1)
-    doc = np.searchsorted(offsets, place, "right") - 1
-    return (span_hash(sums, start, place + 1), span_hash(sums, start, place), doc,
-            begin.astype(np.int64))
+    grams = letters[place]
+    for back in range(1, ORDER):
+        at = place - back
+        grams |= np.where(at >= begin, letters[at], np.where(at == begin - 1, EDGE, 0)) << 8 * back
+    return grams, np.searchsorted(offsets, place, "right") - 1, begin
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,27 +117,53 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic = batch.column("label").to_numpy(zero_copy_only=False) == 1
         data, offsets = text_bytes(batch.column("text"))
         for first, _, part, ends in text_blocks(data, offsets):
-            full, context, doc, _ = _character_grams(part, ends)
-            keys, index, group = np.unique(full, return_index=True, return_inverse=True)
+            grams, doc, _ = _character_grams(part, ends)
+            keys, group = np.unique(grams, return_inverse=True)
             bad = toxic[first + doc]
             yield pa.RecordBatch.from_pydict({
-                "gram": keys.view(np.int64), "context": context[index].view(np.int64),
+                "gram": keys,
                 "toxic": np.bincount(group, bad, len(keys)).astype(np.int64),
                 "ordinary": np.bincount(group, ~bad, len(keys)).astype(np.int64)})
 
 
-def _likelihood_ratios(context: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """log P(character | context, toxic) - log P(character | context, ordinary)."""
-    _, group = np.unique(context, return_inverse=True)
-    per_context = lambda x: np.bincount(group, x)[group] if len(x) else x
-    shared = (toxic + ordinary) / np.maximum(per_context(toxic + ordinary), 1)
+def _discounted(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Discounted share of each n-gram after its context, and the share left for backing off."""
+    _, group = np.unique(grams >> 8, return_inverse=True)
+    total = np.bincount(group, counts)[group] if len(grams) else counts
+    kinds = np.bincount(group, counts > 0)[group] if len(grams) else counts
+    seen = np.maximum(total, 1)
+    return np.maximum(counts - DISCOUNT, 0) / seen, np.where(total > 0, DISCOUNT * kinds / seen, 1.0)
 
-    def probability(count: np.ndarray) -> np.ndarray:
-        seen = per_context(count)
-        kept = np.maximum(count - DISCOUNT, 0) / np.maximum(seen, 1)
-        return np.where(seen > 0, kept + (1 - per_context(kept)) * shared, shared)
 
-    return np.log(probability(toxic)) - np.log(probability(ordinary))
+def shorter_probabilities(grams: np.ndarray) -> np.ndarray:
+    """Kneser-Ney probability of each n-gram's last character after the context without its first.
+
+    Each length counts in how many different longer n-grams a shorter one
+    stands; the shortest context backs off to all bytes alike.
+    """
+    probability = np.full(len(grams), 1 / 256)
+    for length in range(1, ORDER):
+        longer = np.flatnonzero(grams >> 8 * length)
+        tail = (1 << 8 * length) - 1
+        shorter, counts = np.unique(np.unique(grams[longer] & (tail << 8 | 255)) & tail, return_counts=True)
+        kept, left = _discounted(shorter, counts.astype(float))
+        at = np.searchsorted(shorter, grams[longer] & tail)
+        probability[longer] = kept[at] + left[at] * probability[longer]
+    return probability
+
+
+def count_model(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
+    """The two language models from each n-gram's counts, with a flat logistic curve."""
+    order = np.argsort(grams)
+    grams, toxic, ordinary = grams[order], toxic[order].astype(float), ordinary[order].astype(float)
+    kept, left = _discounted(grams, toxic + ordinary)
+    shared = kept + left * shorter_probabilities(grams)
+    kept_toxic, left_toxic = _discounted(grams, toxic)
+    kept_ordinary, left_ordinary = _discounted(grams, ordinary)
+    ratios = np.log(kept_toxic + left_toxic * shared) - np.log(kept_ordinary + left_ordinary * shared)
+    contexts, first = np.unique(grams >> 8, return_index=True)
+    backoffs = np.log(left_toxic[first]) - np.log(left_ordinary[first])
+    return ToxicityModel(grams, ratios, contexts, backoffs, np.zeros(5), np.ones(5), np.zeros(5))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,23 +183,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
                  max_per_class: int = MAX_PER_CLASS) -> ToxicityModel:
     """Learn from at most ``max_per_class`` labelled texts of each class.
 
-    Two thirds of them give the counts, gathered on the executors; at most
-    ``MAX_GRAMS`` n-grams, the most frequent, reach the driver.  The last third
+    Two thirds of them give the counts, gathered on the executors; the driver
+    gets each different n-gram of this bounded sample once.  The last third
     fits the logistic curve.  Without labelled texts every score is 0.5.
     """
     sample = labelled_sample(in_small_batches(docs), labels, "toxic", max_per_class)
     calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
     grams = (sample.where(~calibration).select("text", "label")
-             .mapInArrow(_count_grams, "gram long, context long, toxic long, ordinary long")
-             .groupBy("gram", "context").agg(F.sum("toxic").alias("toxic"),
-                                             F.sum("ordinary").alias("ordinary"))
-             .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MAX_GRAMS)
-             .toPandas())
-    ratios = _likelihood_ratios(grams["context"].to_numpy(), grams["toxic"].to_numpy(float),
-                                grams["ordinary"].to_numpy(float))
-    keys = grams["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    model = ToxicityModel(keys[order], ratios[order], np.zeros(5), np.ones(5), np.zeros(5))
+             .mapInArrow(_count_grams, "gram long, toxic long, ordinary long")
+             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas())
+    model = count_model(*(grams[name].to_numpy(np.int64) for name in ("gram", "toxic", "ordinary")))
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,3 +84,46 @@ def test_scores_without_labels_and_of_odd_texts(spark, score):
     rows = score(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int")).collect()
     assert len(rows) == 4 and all(row.score == 0.5 for row in rows)
     assert score(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
+
+
+def test_toxicity_backs_off_as_kneser_ney_does():
+    texts = {True: "bad badly bat", False: "bat cab batter, cab Cabs"}  # made up
+
+    def grams(text):
+        for word in re.findall("[a-z]+", text.lower()):
+            padded = f" {word} "
+            yield from (padded[max(0, end - 5):end] for end in range(2, len(padded) + 1))
+
+    counts = {toxic: Counter(grams(text)) for toxic, text in texts.items()}
+    known = set(counts[True]) | set(counts[False])
+
+    def discounted(counts, gram, lower):
+        after = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return lower
+        return (max(counts.get(gram, 0) - 0.75, 0) + 0.75 * len(after) * lower) / sum(after)
+
+    def shared(gram):
+        if not gram:
+            return 1 / 256
+        longer = {other[-len(gram) - 1:] for other in known if len(other) > len(gram)}
+        return discounted(Counter(other[1:] for other in longer), gram, shared(gram[1:]))
+
+    def ratio(gram):
+        lower = discounted(counts[True] + counts[False], gram, shared(gram[1:]))
+        return math.log(discounted(counts[True], gram, lower)) - math.log(discounted(counts[False], gram, lower))
+
+    def packed(gram):
+        return int.from_bytes(gram.encode(), "big")
+
+    table = sorted(known)
+    model = toxicity.count_model(*(np.array(column) for column in (
+        [packed(gram) for gram in table], [counts[True][gram] for gram in table],
+        [counts[False][gram] for gram in table])))
+    asked = [*table, *grams("bade cat batty zebra")]
+    assert model.log_ratios(np.array([packed(gram) for gram in asked])) == pytest.approx(list(map(ratio, asked)))
+
+    data = np.frombuffer("".join(texts.values()).encode(), np.uint8)
+    found, doc, _ = toxicity._character_grams(data, np.array([0, len(texts[True]), len(data)]))
+    for row, toxic in enumerate(texts):  # the last word of a text is cut off, not ended
+        assert list(found[doc == row]) == list(map(packed, grams(texts[toxic])))[:-1]
