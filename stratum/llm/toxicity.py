@@ -62,7 +62,9 @@ class ToxicityModel:
 
         An unknown n-gram has the shared probability of its shorter forms in
         both classes, which cancels out; what each class keeps for such
-        n-grams after the context remains.
+        n-grams after the context remains.  Where one class does not know the
+        context either, nothing can be compared and the ratio is 0: otherwise
+        every new name would speak for the class with fewer texts.
         """
         ratio, known = _at(self.grams, self.ratios, grams)
         return np.where(known, ratio, _at(self.contexts, self.backoffs, grams >> 8)[0])
@@ -162,7 +164,9 @@ def count_model(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> T
     kept_ordinary, left_ordinary = _discounted(grams, ordinary)
     ratios = np.log(kept_toxic + left_toxic * shared) - np.log(kept_ordinary + left_ordinary * shared)
     contexts, first = np.unique(grams >> 8, return_index=True)
-    backoffs = np.log(left_toxic[first]) - np.log(left_ordinary[first])
+    left_toxic, left_ordinary = left_toxic[first], left_ordinary[first]
+    both = (left_toxic < 1) & (left_ordinary < 1)
+    backoffs = np.where(both, np.log(left_toxic) - np.log(left_ordinary), 0.0)
     return ToxicityModel(grams, ratios, contexts, backoffs, np.zeros(5), np.ones(5), np.zeros(5))
 
 

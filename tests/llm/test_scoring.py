@@ -110,6 +110,8 @@ def test_toxicity_backs_off_as_kneser_ney_does():
         return discounted(Counter(other[1:] for other in longer), gram, shared(gram[1:]))
 
     def ratio(gram):
+        if gram not in known and not all(any(other[:-1] == gram[:-1] for other in n) for n in counts.values()):
+            return 0
         lower = discounted(counts[True] + counts[False], gram, shared(gram[1:]))
         return math.log(discounted(counts[True], gram, lower)) - math.log(discounted(counts[False], gram, lower))
 
