@@ -5,11 +5,13 @@ windows of a document that share any shingle with a template are retrieved by
 MinHash: 48 bands of one row each, so that even the shortest template, a fifth
 of a window, collides with a probability above 0.9999.  A match is confirmed
 when the document holds three quarters of the template's shingles around that
-window.
+window, and among them those with the licence's version.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stratum.session import read_source
@@ -67,19 +69,28 @@ def _bands(hashes: Column) -> Column:
                      for band in range(BANDS)])
 
 
+def _version_places(notice: str) -> list[int]:
+    """Places of the shingles that end in a version number; a closing zero may be left out."""
+    words = re.findall(r"[^\W_]+", notice)
+    return [i - SHINGLE + 1 for i, word in enumerate(words) if word.isdecimal() and int(word) and i >= SHINGLE - 1]
+
+
 def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """Licences that documents declare: (doc_id, license, containment, n_places).
 
     One row per document and licence; ``containment`` is the best share of the
     notice's shingles and ``n_places`` counts the windows with the notice.
-    Where notices of several licences overlap, as versions of one licence do,
-    only the best match of a window counts.  Null and empty texts declare
-    nothing; columns other than doc_id and text are ignored.
+    Where notices of several licences overlap, only the best match of a window
+    counts; a notice with another version than the template's is no match.
+    Null and empty texts declare nothing, repeated rows count as one document,
+    and columns other than doc_id and text are ignored.
     """
     spark = docs.sparkSession
-    table = spark.createDataFrame([(i, *notice) for i, notice in enumerate(notices)],
-                                  "notice int, license string, words string")
-    wanted = with_shingles(table, "words", "wanted").withColumn("wanted", F.array_distinct("wanted"))
+    table = spark.createDataFrame([(i, *notice, _version_places(notice[1])) for i, notice in enumerate(notices)],
+                                  "notice int, license string, words string, versions array<int>")
+    wanted = (with_shingles(table, "words", "wanted")
+              .withColumn("versions", F.transform("versions", lambda i: F.get("wanted", i)))
+              .withColumn("wanted", F.array_distinct("wanted")))
     rows = wanted.collect()
     templates = spark.createDataFrame(rows, wanted.schema)
     known = F.lit(sorted({h for row in rows for h in row["wanted"]}))
@@ -93,10 +104,10 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     low = F.greatest(F.col("at") - reach, F.lit(1))
     around = F.slice("hashes", low, F.col("at") - low + WINDOW + reach)
     banded = windows.select("doc_id", "at", around.alias("around"), F.explode(_bands(F.col("window"))).alias("band"))
-    retrieved = (banded.join(F.broadcast(templates.select("license", "notice", "wanted", F.explode(_bands(F.col("wanted"))).alias("band"))), "band")
+    retrieved = (banded.join(F.broadcast(templates.select(*templates.columns, F.explode(_bands(F.col("wanted"))).alias("band"))), "band")
                  .dropDuplicates(["doc_id", "at", "notice"]))
     matched = (retrieved.withColumn("containment", F.size(F.array_intersect("wanted", "around")) / F.size("wanted"))
-               .where(F.col("containment") >= CONTAINMENT)
+               .where((F.col("containment") >= CONTAINMENT) & (F.size(F.array_except("versions", "around")) == 0))
                .withColumn("best", F.max("containment").over(Window.partitionBy("doc_id", "at")))
                .where("containment = best"))
     return matched.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"),

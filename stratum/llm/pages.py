@@ -28,6 +28,7 @@ TRAINING_PAGES = 300
 TRAINING_BLOCKS = 6000
 TRAINING_LAYOUTS = 2000
 BATCH = 256
+STEP_BLOCKS = 32_768  # blocks labelled at once, padding included, unless one page has more
 
 # Elements that do not start a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp "
@@ -50,8 +51,11 @@ OTHER_NAMES = ("nav", "navigation", "menu", "header", "top", "footer", "bottom",
                "breadcrumbs", "pagination", "widget", "tags", "toolbar")
 GENERAL_ELEMENTS = ("div", "div", "div", "section", "ul", "ol", "aside")
 
+# All up to the end of a tag; a > inside a quoted value does not end it.
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_ELEMENTS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s>/]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_ELEMENTS})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s>/]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
@@ -279,8 +283,11 @@ def label_pages(model: BlockLabeller, pages: list[str]) -> list[str]:
         at += len(blocks)
     texts = [""] * len(pages)
     order = [i for i in sorted(range(len(pages)), key=lambda i: len(parsed[i])) if parsed[i]]
-    for start in range(0, len(order), BATCH):
-        chosen = order[start:start + BATCH]
+    while order:
+        size = min(BATCH, len(order))
+        while size > 1 and size * len(parsed[order[size - 1]]) > STEP_BLOCKS:
+            size -= 1
+        chosen, order = order[:size], order[size:]
         article = model.label(*_padded([features[i] for i in chosen])) >= 0.5
         for column, i in enumerate(chosen):
             texts[i] = "\n".join(text for (_, text), keep in zip(parsed[i], article[:, column]) if keep)

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stratum.llm import hashing
@@ -13,7 +14,7 @@ from stratum.llm.decontamination import benchmark_leaks, template_windows
 from stratum.llm.fingerprints import fingerprint_edits
 from stratum.llm.licenses import license_notices
 from stratum.llm.packing import VOCABULARY, fullest, pack_documents, plan_sequences
-from stratum.llm.pages import extract_main_text, page_blocks
+from stratum.llm.pages import BlockLabeller, extract_main_text, label_pages, page_blocks
 from stratum.session import read_source
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -127,9 +128,15 @@ def test_license_notices(spark):
     docs = spark.createDataFrame([
         (1, f"{filler} Licensed under the Apache License, Version 2.0. {filler}"),
         (2, f"{filler}\nLicensed under CC BY-NC 4.0."), (3, filler), (4, None), (5, ""),
-        (6, "This work is licensed under the GNU General Public License, version 3.")], "doc_id long, text string")
+        (6, "This work is licensed under the GNU General Public License, version 3."),
+        (7, "This work is licensed under the GNU General Public License, version 1."),
+        (8, f"{filler} licensed under the Apache License, version 2 {filler * 100}"),
+        (9, "Subject to the terms of the Mozilla Public License, v. 1.1"),
+        (9, "Subject to the terms of the Mozilla Public License, v. 2.0")], "doc_id long, text string")
+    docs = docs.withColumn("license", F.lit("own")).withColumn("band", F.lit(1))
     assert {(row.doc_id, row.license) for row in license_notices(docs).collect()} \
-        == {(1, "Apache-2.0"), (2, "CC-BY-NC-4.0"), (6, "GPL-3.0")}
+        == {(1, "Apache-2.0"), (2, "CC-BY-NC-4.0"), (6, "GPL-3.0"), (8, "Apache-2.0"), (9, "MPL-2.0")}
+    assert license_notices(docs.limit(0)).count() == 0
 
 
 def test_main_text_of_pages(spark):
@@ -141,6 +148,28 @@ def test_main_text_of_pages(spark):
     text = "Big & bold\nFirst part.\nSecond part."
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
     assert page_blocks("<p>cut &am")[0][1] == "cut &am"
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page, texts", [
+    ('<p title="a > b">x</p>', ["x"]), ("<p title = 'a > b' class=c>x</p>y", ["x", "y"]),
+    ("<p title=it's>x</p><p>it's</p>", ["x", "it's"]), ('<p title="never closed>x</p>', ["x"]),
+    ('<script data-x="</script>">1 > 0</script>x', ["x"]), ("<br a=b>x<p", ["x"]), ("1 < 2 > 0", ["1 < 2 > 0"])])
+def test_quotes_in_tags(page, texts):
+    assert [text for _, text in page_blocks(page)] == texts
+
+
+def test_long_pages_are_labelled_by_themselves():
+    sizes = []
+
+    class Every(BlockLabeller):
+        def label(self, x, mask):
+            sizes.append(x.shape[:2])
+            return mask[:, :, 0]
+
+    pages = ["<p>a</p>" * n for n in [3] * 300 + [40_000, 200, 0]]
+    assert [len(text.split()) for text in label_pages(Every(), pages)] == [3] * 300 + [40_000, 200, 0]
+    assert sorted(sizes)[-1] == (40_000, 1) and all(blocks * width <= 32_768 or width == 1 for blocks, width in sizes)
 
 
 def test_pipeline_keeps_the_table_shape(spark, odd):
