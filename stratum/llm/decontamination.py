@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import in_small_batches, stored
+from stratum.llm.grouping import freeing, in_small_batches, stored
 from stratum.llm.hashing import FOLDED_CODES, PUNCTUATION, mix, prefix_hash, span_hash, text_blocks, text_bytes
 from stratum.session import read_source
 
@@ -125,7 +125,7 @@ def _windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
                         "slots": pa.array(list(slots), pa.list_(pa.int64()))})
 
     return (texts.select(key, "text").where(F.col(key).isNotNull() & F.col("text").isNotNull())
-            .mapInArrow(run, f"{key} long, place long, window long, slots array<long>"))
+            .mapInArrow(freeing(run), f"{key} long, place long, window long, slots array<long>"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from stratum.session import work_folder
 
 
 ROWS_AT_ONCE = 1000
+Batches = Iterator[pa.RecordBatch]
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
@@ -22,6 +24,22 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
+def freeing(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Have a task hand its freed memory back to the system when it ends.
+
+    Python workers are used again by later tasks, and would keep it until then.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared work folder and read it back, which ends its lineage."""
     folder = work_folder(frame.sparkSession, name)
@@ -84,7 +102,7 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
         if waiting:
             yield from function(pa.Table.from_batches(waiting))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(freeing(run), schema)
 
 
 def map_cells(cells: DataFrame, group: str, function: Callable[[pa.Table], Iterator[pa.RecordBatch]],

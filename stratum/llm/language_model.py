@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import in_small_batches, map_groups, stored
+from stratum.llm.grouping import freeing, in_small_batches, map_groups, stored
 from stratum.llm.hashing import mix, word_hashes
 from stratum.llm.labelled import fold
 from stratum.llm.ngram_trie import EliasFano, NgramTrie
@@ -290,12 +290,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     held = F.coalesce(fold(F.col("doc_id"), FOLDS), F.lit(0)) == HELD_OUT
     chunks = stored(in_small_batches(docs).select("doc_id", "text", held.alias("held_out")).mapInArrow(
-        _chunks, "chunk long, ids array<long>, held binary, sizes binary, words binary, codes binary"), "chunks")
+        freeing(_chunks), "chunk long, ids array<long>, held binary, sizes binary, words binary, codes binary"), "chunks")
     tokens = chunks.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // 4
     shards = max(12, tokens // SHARD_TOKENS)
 
-    pairs = stored(map_groups(chunks.mapInArrow(_ask(shards, PAIRS), MESSAGE), ["shard"], _count_pairs(shards), MESSAGE), "pairs")
-    asked = chunks.mapInArrow(_ask(shards, WORDS), MESSAGE).unionByName(pairs.where(F.col("kind") == FOLLOWERS))
+    pairs = stored(map_groups(chunks.mapInArrow(freeing(_ask(shards, PAIRS)), MESSAGE), ["shard"], _count_pairs(shards), MESSAGE), "pairs")
+    asked = chunks.mapInArrow(freeing(_ask(shards, WORDS)), MESSAGE).unionByName(pairs.where(F.col("kind") == FOLLOWERS))
     words = stored(map_groups(asked, ["shard"], _count_shard_words, MESSAGE), "words")
     distinct = words.where("chunk < 0").agg(F.coalesce(F.sum("shard"), F.lit(0))).first()[0]
     trained = chunks.mapInArrow(_training_tokens, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

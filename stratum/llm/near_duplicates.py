@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import (connected_components, in_small_batches, map_cells, pair_cells, salted_left_join,
-                                  spanning_links, stored)
+from stratum.llm.grouping import (
+    connected_components, freeing, in_small_batches, map_cells, pair_cells, salted_left_join, spanning_links, stored,
+)
 from stratum.llm.hashing import mix, shingle_sets
 from stratum.session import read_source
 
@@ -161,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     texts = in_small_batches(docs).select("doc_id", "text")
     sketches = stored(texts.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, content binary, registers binary, bands array<long>"), "sketches")
+        freeing(_sketches), "doc_id long, n_shingles long, content binary, registers binary, bands array<long>"), "sketches")
     filled = sketches.where("n_shingles > 0")
     copies = filled.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     copies = stored(copies, "copies")
@@ -176,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     chosen = likely.select(F.col("id").alias("doc_id"), "component")
     shingles = texts.join(chosen, "doc_id").mapInArrow(
-        _shingle_rows, "component long, doc_id long, shingles binary")
+        freeing(_shingle_rows), "component long, doc_id long, shingles binary")
     linked = connected_components(map_cells(
         pair_cells(stored(shingles, "shingles"), "component", "doc_id", SET_BLOCK),
         "component", _exact_links, "a long, b long"))

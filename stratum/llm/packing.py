@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from stratum.llm.grouping import in_small_batches
+from stratum.llm.grouping import freeing, in_small_batches
 from stratum.session import read_source, work_folder
 
 CAPACITY = 4096
@@ -37,7 +37,7 @@ class WordTokenizer:
 
     The result equals encoding the whole text, since no token spans white
     space.  Words are cached in two generations of about ``CACHED_WORDS``
-    each, so frequent ones stay and a worker's memory has a bound.
+    each, so frequent ones stay and a task's memory has a bound.
     """
 
     def __init__(self, path: str):
@@ -71,9 +71,6 @@ class WordTokenizer:
                          for token in model.tokenize(part.lower())])
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity``.
 
@@ -82,9 +79,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _TOKENIZERS:
-            _TOKENIZERS[tokenizer] = WordTokenizer(tokenizer)
-        encoder, end = _TOKENIZERS[tokenizer], END_OF_TEXT.to_bytes(4, "little")
+        encoder, end = WordTokenizer(tokenizer), END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -99,7 +94,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        freeing(cut), "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def fullest(counts: dict[int, int], lengths: list[int], capacity: int) -> list[int]:

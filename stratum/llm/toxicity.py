@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stratum.llm.grouping import in_small_batches
+from stratum.llm.grouping import freeing, in_small_batches
 from stratum.llm.hashing import PUNCTUATION, text_blocks, text_bytes
 from stratum.llm.labelled import FOLDS, HELD_OUT_FOLD, fold, labelled_sample
 from stratum.session import read_source
@@ -194,7 +194,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
     sample = labelled_sample(in_small_batches(docs), labels, "toxic", max_per_class)
     calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
     grams = (sample.where(~calibration).select("text", "label")
-             .mapInArrow(_count_grams, "gram long, toxic long, ordinary long")
+             .mapInArrow(freeing(_count_grams), "gram long, toxic long, ordinary long")
              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas())
     model = count_model(*(grams[name].to_numpy(np.int64) for name in ("gram", "toxic", "ordinary")))
 
