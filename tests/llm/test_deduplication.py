@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from stratum.llm import repeated_passages
 from stratum.llm.grouping import connected_components
 from stratum.llm.hashing import shingle_sets, word_hashes
 from stratum.llm.near_duplicates import estimated_similarity, near_duplicate_groups, similar_sets, sketch
@@ -112,3 +113,12 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(docs).count() == 0
     assert removal_report(docs).count() == 0
+
+
+def test_packed_runs_come_back_and_take_less_room():
+    number = np.arange(200, dtype=np.int64)
+    runs = (number // 20, -(number // 20), 40 * number, number % 7 + 50, number << 32 | number)
+    data = np.frombuffer(b"some passage of a text " * 40, np.uint8)
+    packed = repeated_passages._packed(*runs, data)
+    assert len(packed) < 200 * 8
+    assert all((a == b).all() for a, b in zip((*runs, data), repeated_passages._unpacked(packed, 200, len(data))))
