@@ -12,6 +12,8 @@ from stratum.operators.changes import assert_unique_keys
 # Largest lookup side (bytes as text) that is broadcast; beyond it the join is salted.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 32
+# A key with more rows than this is spread over several tasks.
+HOT_ROWS = 1_000_000
 
 
 def measured_bytes(small: DataFrame) -> int:
@@ -23,13 +25,15 @@ def measured_bytes(small: DataFrame) -> int:
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], salt_cols: Sequence[str],
                 how: str = "inner", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                salt_buckets: int = DEFAULT_SALT_BUCKETS, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Join a large frame to a lookup frame with unique ``on`` keys.
 
     The lookup side is broadcast only after its size is checked against
-    ``max_broadcast_bytes``.  Beyond that bound the large side is salted by a
-    hash of ``salt_cols`` and the lookup side is replicated once per salt, so
-    a hot or null key is spread over ``salt_buckets`` tasks instead of one.
+    ``max_broadcast_bytes``.  Beyond that bound both sides are shuffled.  Keys
+    that more than ``hot_rows`` rows of the large side have are salted by a
+    hash of ``salt_cols``, and only their lookup rows are replicated once per
+    salt, so a hot key is spread over ``salt_buckets`` tasks instead of one.
+    Rows without a key match nothing and are always spread.
     ``salt_cols`` must tell the rows of one key apart.
     """
     if how not in ("inner", "left"):
@@ -39,8 +43,16 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], salt_cols:
         raise ValueError("salt_cols must tell the rows of one key apart")
     if measured_bytes(small) <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    hot = (big.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+           .select(*on, F.lit(True).alias("_hot")))
+    keyless = F.lit(False)
+    for column in on:
+        keyless = keyless | F.col(column).isNull()
+    spread = F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)).cast("int")
+    salted_big = big.join(F.broadcast(hot), on, "left").withColumn(
+        "_salt", F.when(F.col("_hot") | keyless, spread).otherwise(0)).drop("_hot")
+    salted_small = small.join(F.broadcast(hot), on, "left").withColumn("_salt", F.explode(
+        F.sequence(F.lit(0), F.when(F.col("_hot"), salt_buckets - 1).otherwise(0)))).drop("_hot")
     return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")
 
 

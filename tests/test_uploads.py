@@ -88,6 +88,8 @@ def test_salted_and_broadcast_lookups_agree(spark):
         one = lookup_join(big, small, ["k"], ["id"], how)
         two = lookup_join(big, small, ["k"], ["id"], how, max_broadcast_bytes=0)
         assert sorted(map(str, one.collect())) == sorted(map(str, two.collect()))
+        hot = lookup_join(big, small, ["k"], ["id"], how, max_broadcast_bytes=0, hot_rows=143)
+        assert sorted(map(str, one.collect())) == sorted(map(str, hot.collect()))
 
 
 def test_flattening_keeps_keyless_rows_and_refuses_repeated_keys(spark):
