@@ -84,8 +84,9 @@ def merge_alternating(bronze: LayerTable, batches: DataFrame, records: DataFrame
     if stored is not None:
         stored, _ = align_schemas(stored, rows)
     pairs = change_pairs(incoming, KEY, "_run", stored=stored, op="op", carry=["_run"])
-    changes = pairs_to_changes(pairs, lambda row: row[COMMIT_TIME]).unionByName(
-        keyless_inserts(keyless.withColumn("_run", number), "_run", lambda row: row[COMMIT_TIME]).drop("_run"))
+    changes = pairs_to_changes(pairs, lambda row: row[COMMIT_TIME], replaced=True).unionByName(
+        keyless_inserts(keyless.withColumn("_run", number), "_run", lambda row: row[COMMIT_TIME]).drop("_run"),
+        allowMissingColumns=True)
     until = newest if runs == total else ends[(runs - 1) // 2]
     return bronze.commit(changes, done + runs, applied=numbers, notes={"responses_until": until})
 

@@ -47,6 +47,16 @@ def test_feed_with_repeated_changes_and_delete(spark):
     assert rows(apply_changes(None, feed, "id"), "id", "population") == [(1, 12.0), (3, 30.0)]
 
 
+def test_stored_rows_and_changes_meet_without_gathering_either(spark):
+    snapshot = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0), (None, 9.0)], "id bigint, v double")
+    changes = spark.createDataFrame(
+        [(1, 5.0, "update_postimage"), (2, 2.0, "delete"), (4, 4.0, "insert"), (None, 8.0, "insert")],
+        "id bigint, v double, _change_type string").selectExpr("*", "2L _commit_version", "timestamp '2024-03-01' _commit_timestamp")
+    after = apply_changes(snapshot, changes, "id")
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
+    assert rows(after, "id", "v") == [(1, 5.0), (3, 3.0), (4, 4.0), (None, 8.0), (None, 9.0)]
+
+
 def test_multi_version_pairs_match_sequential_capture(spark):
     stored = spark.createDataFrame([(1, 1.0), (2, 2.0)], "id bigint, v double")
     incoming = spark.createDataFrame([(1, 5.0, 1), (3, 3.0, 1), (1, 6.0, 2), (2, 2.0, 2)],
@@ -92,3 +102,11 @@ def test_decimals_stay_decimal_when_schemas_are_aligned(spark):
     both = align_schemas(left, right)
     assert [frame.dtypes for frame in both] == [
         [("a", "decimal(21,3)"), ("b", "decimal(24,4)"), ("c", "double")]] * 2
+
+
+def test_new_rows_say_which_later_version_replaces_them(spark):
+    incoming = spark.createDataFrame([(1, 5.0, 1, "upsert"), (1, 6.0, 3, "upsert"), (2, 2.0, 1, "upsert"),
+                                      (2, None, 2, "delete"), (2, None, 3, "delete")], "id bigint, v double, ver bigint, op string")
+    changes = pairs_to_changes(change_pairs(incoming, "id", "ver", op="op"), replaced=True)
+    found = rows(drop_preimages(changes), "id", "_commit_version", "_replaced_at")
+    assert found == [(1, 1, 3), (1, 3, None), (2, 1, 2), (2, 2, None)]

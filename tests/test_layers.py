@@ -3,8 +3,9 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from stratum.plans import batches as B
-from stratum.plans.layers import HousingLayers, batch_ids, run_layers
+from stratum.plans.layers import HousingLayers, batch_ids, bronze_changes, run_layers
 from stratum.session import read_source, work_folder
+from stratum.sources.layers import LayerTable
 
 
 def same(a, b):
@@ -109,3 +110,17 @@ def test_a_column_added_later_shows_in_the_catalog(spark, small):
     assert same(listed, layers.bronze.read())
     assert listed.where("batch_id = 1 and surveyor is not null").isEmpty()
     assert not listed.where("surveyor = 'A'").isEmpty()
+
+
+def test_a_run_of_several_batches_can_be_read_in_its_middle(spark, workdir):
+    columns = "batch_id long, id long, v double, source_file string, line_no long, extracted_at timestamp, landed_at timestamp"
+    made = [(b, i, float(10 * b + i), f"f{b}", i) for b, ids in ((1, (1, 2)), (2, (1, 3)), (3, (1, 2))) for i in ids]
+    rows = spark.createDataFrame([(*row, None, None) for row in made], columns)
+    bronze = LayerTable(spark, workdir, "bronze", "middle", delivery=("source_file", "line_no"))
+    bronze.commit(bronze_changes(rows, None), 3)
+    values = {v: sorted((r.id, r.v) for r in bronze.read(v).collect()) for v in (1, 2, 3)}
+    assert values == {1: [(1, 11.0), (2, 12.0)], 2: [(1, 21.0), (2, 12.0), (3, 23.0)],
+                      3: [(1, 31.0), (2, 32.0), (3, 23.0)]}
+    # the run marked what it replaced itself, so its rows need not be compared again
+    assert "Exchange" not in bronze.read()._jdf.queryExecution().executedPlan().toString()
+    assert "_replaced_at" not in bronze.read_changes().columns
