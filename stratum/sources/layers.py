@@ -261,10 +261,11 @@ class LayerTable:
                 self._remember_times(stored)
         if snapshot is not None:
             snapshot.write.mode("overwrite").parquet(self.snapshot_path(version))
-        self._written |= {f"{self.changes_root}/{COMMIT_VERSION}={v}" for v in range((previous or 0) + 1, version + 1)}
         self._announce({"version": version, "applied": before["applied"] | (applied or {}),
                         "withdrawn": sorted({*before["withdrawn"], *withdrawn}),
                         "notes": before["notes"] | (notes or {}), "replaced_marked": REPLACED_AT in changes.columns})
+        # version numbers may lie far apart, so only folders that exist are noted
+        self._written |= {f"{self.changes_root}/{COMMIT_VERSION}={v}" for v in self.stored_versions() if v > (previous or 0)}
         if snapshot is not None:
             self.register(version)
         elif len([v for v in self.versions() if v > max(self.snapshots(), default=-1)]) >= self.snapshot_every:

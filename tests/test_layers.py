@@ -124,3 +124,12 @@ def test_a_run_of_several_batches_can_be_read_in_its_middle(spark, workdir):
     # the run marked what it replaced itself, so its rows need not be compared again
     assert "Exchange" not in bronze.read()._jdf.queryExecution().executedPlan().toString()
     assert "_replaced_at" not in bronze.read_changes().columns
+
+
+def test_versions_that_lie_far_apart_cost_no_more(spark, workdir):
+    table = LayerTable(spark, workdir, "bronze", "far_apart")
+    row = "select {} as id, 'insert' as _change_type, {}L as _commit_version, timestamp'2024-01-01' as _commit_timestamp"
+    for number, version in enumerate((1, 200_000)):
+        table.commit(spark.sql(row.format(number, version)), version)
+    assert table._written == {f"{table.changes_root}/_commit_version={version}" for version in (1, 200_000)}
+    assert table.read().count() == 2
