@@ -110,3 +110,15 @@ def test_new_rows_say_which_later_version_replaces_them(spark):
     changes = pairs_to_changes(change_pairs(incoming, "id", "ver", op="op"), replaced=True)
     found = rows(drop_preimages(changes), "id", "_commit_version", "_replaced_at")
     assert found == [(1, 1, 3), (1, 3, None), (2, 1, 2), (2, 2, None)]
+
+
+def test_stored_rows_are_not_gathered_on_the_driver(spark, workdir):
+    spark.createDataFrame([(1, 10.0), (2, 20.0), (None, 5.0)], "id bigint, population double").write.parquet(workdir)
+    stored = spark.read.parquet(workdir)
+    incoming = spark.createDataFrame([(2, 25.0, 7), (3, 30.0, 7)], "id bigint, population double, _v bigint")
+    pairs = change_pairs(incoming, "id", "_v", stored=stored, carry=["_v"])
+    changes = pairs_to_changes(pairs)
+    table = apply_changes(stored, changes, "id", once=True)
+    for frame in (pairs, table):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+    assert rows(table, "id", "population") == [(1, 10.0), (2, 25.0), (3, 30.0), (None, 5.0)]
