@@ -8,7 +8,8 @@ Scale notes
 -----------
 * "Last row per key" is a ``max_by`` aggregate.  It is partially aggregated
   on the map side, so a key holding a third of all rows is collapsed before
-  the shuffle instead of landing whole in one task.
+  the shuffle instead of landing whole in one task.  Landed rows are dealt out
+  by key once, and only keys with many rows are collapsed before.
 * Pre-images come from a ``lag`` window partitioned by key.  Its input holds
   at most one row per key and version (plus one stored row), so a window
   partition is bounded by the number of versions applied in one run, never by
@@ -42,6 +43,9 @@ DELETE = "delete"
 UPSERT_OP = "upsert"
 DELETE_OP = "delete"
 
+#: A key with more rows than this is reduced where its rows lie, before they are dealt out by key.
+OFTEN = 10_000
+
 
 # ---------------------------------------------------------------------------
 # Row selection
@@ -76,8 +80,15 @@ def keep_last_deliveries(batch_rows: DataFrame, key: str, batch_col: str,
     batch, the last row by ``order_by``; ``keyless`` holds every distinct
     delivery (by ``delivery_cols``) whose key is null.  Exact repeated
     deliveries collapse in both.
+
+    ``keyed`` is dealt out by ``key``, so pairing its rows needs no further
+    shuffle.  The rows of keys delivered very often are reduced before that.
     """
-    keyed = last_per_key(batch_rows.where(F.col(key).isNotNull()), [key, batch_col], order_by)
+    rows = batch_rows.where(F.col(key).isNotNull())
+    often = F.broadcast(rows.groupBy(key).count().where(F.col("count") > OFTEN).select(key))
+    reduced = last_per_key(rows.join(often, key, "left_semi").select(*rows.columns), [key, batch_col], order_by)
+    dealt = rows.join(often, key, "left_anti").select(*rows.columns).unionByName(reduced).repartition(key)
+    keyed = last_per_key(dealt, [key, batch_col], order_by)
     keyless = batch_rows.where(F.col(key).isNull()).dropDuplicates(list(delivery_cols))
     return keyed, keyless
 
@@ -292,16 +303,11 @@ def apply_changes(snapshot: DataFrame | None, changes: DataFrame, key: str,
     if snapshot is None:
         out = keyed.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(*CHANGE_COLUMNS)
     else:
-        # both sides hold a key once, and neither is small enough to gather
+        # stored rows meet the changed keys alone; neither side is small enough to gather
         before, after = align_schemas(snapshot, keyed)
         columns = [c for c in before.columns if c not in CHANGE_COLUMNS]
-        row = F.struct(*columns)
-        both = before.where(F.col(key).isNotNull()).select(F.col(key).alias("_held"), row.alias("_before")).join(
-            after.select(F.col(key).alias("_changed"), CHANGE_TYPE, row.alias("_after")),
-            F.col("_held") == F.col("_changed"), "full")
-        out = (both.where(F.col("_changed").isNull() | (F.col(CHANGE_TYPE) != F.lit(DELETE)))
-               .select(F.when(F.col("_changed").isNull(), F.col("_before")).otherwise(F.col("_after")).alias("_row"))
-               .select("_row.*").unionByName(before.where(F.col(key).isNull()).select(*columns)))
+        untouched = restrict_to_keys(before, after.select(key).hint("merge"), key, "left_anti")
+        out = untouched.select(*columns).unionByName(after.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).select(*columns))
     inserted = keyless.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(*CHANGE_COLUMNS)
     out = out.unionByName(inserted, allowMissingColumns=True)
     if delivery:

@@ -241,12 +241,11 @@ def silver_changes(bronze_changes_df: DataFrame, stored: DataFrame | None) -> Da
     """Silver change rows from bronze change rows (pre-images already removed)."""
     data_cols = [c for c in bronze_changes_df.columns if c not in CHANGE_COLUMNS]
     op = F.when(F.col(CHANGE_TYPE) == F.lit(DELETE), F.lit(DELETE_OP)).otherwise(F.lit(UPSERT_OP))
-    labelled = enrich_housing(bronze_changes_df.select(
-        *data_cols, F.col(COMMIT_VERSION).alias("_v"), F.col(COMMIT_TIMESTAMP).alias("_ts"),
-        op.alias("_op")))
+    fresh = bronze_changes_df.select(
+        *data_cols, F.col(COMMIT_VERSION).alias("_v"), F.col(COMMIT_TIMESTAMP).alias("_ts"), op.alias("_op"))
     # newest change per id and version; an id has few per version, so dealing them out by id serves the pairing too
-    keyed = last_per_key(labelled.where(F.col(KEY).isNotNull()).repartition(KEY), [KEY, "_v"], ["_v", "_ts"])
-    keyless = labelled.where(F.col(KEY).isNull())
+    keyed = enrich_housing(last_per_key(fresh.where(F.col(KEY).isNotNull()).repartition(KEY), [KEY, "_v"], ["_v", "_ts"]))
+    keyless = enrich_housing(fresh.where(F.col(KEY).isNull()))
     stored_al = None
     if stored is not None:
         stored_al, keyed = align_schemas(stored, keyed)

@@ -32,4 +32,4 @@ def export_parquet(df: DataFrame, path: str) -> None:
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with ``df`` (``df`` must not read ``path``)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)

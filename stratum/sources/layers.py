@@ -212,15 +212,26 @@ class LayerTable:
         base = None if base_version is None else self.spark.read.parquet(self.snapshot_path(base_version))
         if base_version is not None and base_version >= min(version, self.version()):
             return base
-        if self.read_changes(after=base_version, upto=version) is None:
-            return self._without_rows() if base is None else base
+        if (base_version or 0) < (self.oldest_change() or 0):
+            raise ValueError(f"changes up to version {self.oldest_change()} have been cleaned up")
+        first = self._first_run() if base is None and not self.notice()["withdrawn"] else None
+        if first is not None and first < version and self._of_one_run(first, version):
+            # each run marked what it replaced, so only the first one's rows need to meet the keys of the second
+            base_version, base = first, self.read_as_of(first)
         changes = self.read_changes_uncommitted(base_version, min(version, self.version()))
+        if changes is None:
+            return self._without_rows() if base is None else base
         if REPLACED_AT in changes.columns:
             replaced = F.coalesce(F.col(REPLACED_AT) <= min(version, self.version()), F.lit(False))
             changes = changes.where(~replaced).drop(REPLACED_AT)
         return apply_changes(base, changes, self.key, self.delivery if self.notice()["withdrawn"] else (),
                              once=self._of_one_run(base_version or 0, version))
 
+    def _first_run(self) -> int | None:
+        """The version of the first run if that run marked the rows it replaced itself."""
+        first = self.versions()[0]
+        return first if self._of_one_run(0, first) else None
+
     def _of_one_run(self, after: int, upto: int) -> bool:
         """Whether a single run wrote all changes in ``(after, upto]`` and marked the rows it replaced itself."""
         versions = self.versions()
@@ -260,7 +271,7 @@ class LayerTable:
             if stored is not None and COMMIT_TIMESTAMP in stored.columns:
                 self._remember_times(stored)
         if snapshot is not None:
-            snapshot.write.mode("overwrite").parquet(self.snapshot_path(version))
+            snapshot.write.mode("overwrite").option("compression", "zstd").parquet(self.snapshot_path(version))
         self._announce({"version": version, "applied": before["applied"] | (applied or {}),
                         "withdrawn": sorted({*before["withdrawn"], *withdrawn}),
                         "notes": before["notes"] | (notes or {}), "replaced_marked": REPLACED_AT in changes.columns})
@@ -286,7 +297,7 @@ class LayerTable:
         if current is None:
             return
         if current not in self.snapshots():
-            self.read(current).write.mode("overwrite").parquet(self.snapshot_path(current))
+            self.read(current).write.mode("overwrite").option("compression", "zstd").parquet(self.snapshot_path(current))
             self._written.add(self.snapshot_path(current))
         self.register(current)
 
@@ -353,11 +364,14 @@ class LayerTable:
 
     def read_changes_uncommitted(self, after: int | None, upto: int) -> DataFrame | None:
         """Change rows in ``(after, upto]`` including a run not yet committed."""
-        schema = self.changes_schema()
-        if schema is None or not list_children(self.spark, self.changes_root):
+        schema, prefix = self.changes_schema(), f"{COMMIT_VERSION}="
+        folders = [name for name in list_children(self.spark, self.changes_root) if name.startswith(prefix)]
+        if schema is None or not folders:
             return None
-        df = (self.spark.read.schema(schema)
-              .option("basePath", self.changes_root).parquet(self.changes_root))
+        # only the files of versions in range are listed, so a run does not slow down as versions add up
+        wanted = [name for name in folders if (after or 0) < int(name[len(prefix):]) <= upto] or folders[:1]
+        df = (self.spark.read.schema(schema).option("basePath", self.changes_root)
+              .parquet(*[f"{self.changes_root}/{name}" for name in sorted(wanted)]))
         v = F.col(COMMIT_VERSION)
         cond = v <= F.lit(upto)
         if after is not None:

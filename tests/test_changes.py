@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.operators import changes as operators
 from stratum.operators.changes import (
-    align_schemas, apply_changes, capture_changes, change_pairs, drop_preimages, last_per_key,
+    align_schemas, apply_changes, capture_changes, change_pairs, drop_preimages, keep_last_deliveries, last_per_key,
     pairs_to_changes, upsert,
 )
 
@@ -122,3 +123,15 @@ def test_stored_rows_are_not_gathered_on_the_driver(spark, workdir):
     for frame in (pairs, table):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
     assert rows(table, "id", "population") == [(1, 10.0), (2, 25.0), (3, 30.0), (None, 5.0)]
+
+
+def test_landed_rows_are_dealt_out_once_even_for_a_busy_key(spark, monkeypatch):
+    monkeypatch.setattr(operators, "OFTEN", 20)
+    landed = spark.range(300).selectExpr("IF(id % 3 = 0, 7, id % 50) AS id", "id % 4 AS batch", "id AS line")
+    keyed, _ = keep_last_deliveries(landed, "id", "batch", ["line"], ["line"])
+    last = {}
+    for row in landed.collect():
+        last[row.id, row.batch] = max(row.line, last.get((row.id, row.batch), 0))
+    assert rows(keyed, "id", "batch", "line") == sorted(((*k, v) for k, v in last.items()), key=lambda t: tuple((False, str(x)) for x in t))
+    plan = change_pairs(keyed, "id", "batch")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_key" not in plan
