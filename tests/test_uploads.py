@@ -31,6 +31,16 @@ def test_line_numbers_hold_across_the_splits_of_a_file(spark):
         [("a.csv", i + 1, line) for i, line in enumerate(lines)] + [("b.csv", 1, "only")])
 
 
+def test_only_the_named_files_are_read(spark):
+    folder = work_folder(spark, "named-uploads")
+    for name in ("a.csv", "b.csv"):
+        write_upload(spark, folder, name, [f"in {name}", "second"])
+    found = read_uploads(spark, folder, ["b.csv"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert all("file_name" in scan.split("]")[0] for scan in plan.split("PartitionFilters: [")[1:])
+    assert sorted(map(tuple, found.collect())) == [("b.csv", 1, "in b.csv"), ("b.csv", 2, "second")]
+
+
 def test_uploaded_files_reach_gold_one_by_one(spark):
     # Invented extract files; the second replaces district 1.
     folder, root = work_folder(spark, "uploads"), work_folder(spark, "upload-layers")
