@@ -41,6 +41,11 @@ def test_only_the_named_files_are_read(spark):
     assert sorted(map(tuple, found.collect())) == [("b.csv", 1, "in b.csv"), ("b.csv", 2, "second")]
 
 
+def test_matching_keyless_uploads_reads_lasting_measures_only(spark, small):
+    plan = match_keyless_uploads(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert not [scan for scan in plan.split("ReadSchema: ")[1:] if "median_income" in scan.split(">")[0]]
+
+
 def test_uploaded_files_reach_gold_one_by_one(spark):
     # Invented extract files; the second replaces district 1.
     folder, root = work_folder(spark, "uploads"), work_folder(spark, "upload-layers")
