@@ -188,7 +188,7 @@ def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARD
     folder = work_folder(spark, "phrase-shards")
     (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text",
                  F.pmod(F.xxhash64("text", "doc_id"), F.lit(shards)).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(folder))
+     .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
     starts = [np.full(SLOTS, NEVER, np.uint8), np.full(SLOTS, NEVER, np.uint8)]
     scanned, totals = [], []
@@ -198,7 +198,7 @@ def phrase_counts(docs: DataFrame, frequent: int = FREQUENT, shards: int = SHARD
             _scan(step, shards, known), COUNTS)
         scanned.append(work_folder(spark, "phrase-counts"))
         (found.groupBy("size", "one", "two", "lang", "word").agg(F.sum("n").alias("n"))
-         .write.partitionBy("size").parquet(scanned[-1]))
+         .write.partitionBy("size").option("compression", "zstd").parquet(scanned[-1]))
         known.destroy()
         for size in range(len(totals) + 1, 4 if step + 1 == 3 * shards else 3):
             seen = reduce(DataFrame.unionByName, (spark.read.schema(COUNTS).parquet(path) for path in scanned))

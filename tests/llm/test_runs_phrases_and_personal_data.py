@@ -125,6 +125,14 @@ def test_words_are_the_same_in_any_block_size(monkeypatch):
     assert [a == b for a, b in zip(whole[1], whole[1][1:])] == [True, False, False, True, True, False]
 
 
+def test_texts_and_counts_are_compressed_well_between_scans(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "work_folder", lambda spark, name: str(tmp_path / f"{name}-{len(list(tmp_path.iterdir()))}"))
+    docs = spark.createDataFrame([(1, "red wine and red wine", "en")], "doc_id long, text string, lang string")
+    phrases.phrase_counts(docs, frequent=2)
+    files = [path.name for path in tmp_path.rglob("*.parquet") if path.is_file()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_no_phrases_without_texts(spark):
     assert phrases.collocations(frame(spark, [])).count() == 0
     assert phrases.collocations(frame(spark, [None, ""])).count() == 0
