@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from stratum.operators import changes as operators
 from stratum.operators.changes import (
     align_schemas, apply_changes, capture_changes, change_pairs, drop_preimages, keep_last_deliveries, last_per_key,
-    pairs_to_changes, upsert,
+    near_keys, pairs_to_changes, upsert,
 )
 
 
@@ -135,3 +135,12 @@ def test_landed_rows_are_dealt_out_once_even_for_a_busy_key(spark, monkeypatch):
     assert rows(keyed, "id", "batch", "line") == sorted(((*k, v) for k, v in last.items()), key=lambda t: tuple((False, str(x)) for x in t))
     plan = change_pairs(keyed, "id", "batch")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_key" not in plan
+
+
+def test_rows_near_keys_hold_every_match_and_few_others(spark):
+    table = spark.range(20_000).selectExpr("if(id = 7, null, id) as id", "id * 2 as value")
+    keys = spark.createDataFrame([(5,), (5,), (19_000,), (None,), (50_000,)], "id int")
+    near = [row.id for row in near_keys(table, keys, "id").collect()]
+    assert {5, 19_000} <= set(near) and None not in near
+    assert len(near) == len(set(near)) < 100
+    assert near_keys(table, keys.where("id is null"), "id").isEmpty()

@@ -133,3 +133,20 @@ def test_versions_that_lie_far_apart_cost_no_more(spark, workdir):
         table.commit(spark.sql(row.format(number, version)), version)
     assert table._written == {f"{table.changes_root}/_commit_version={version}" for version in (1, 200_000)}
     assert table.read().count() == 2
+
+
+def test_a_run_meets_only_stored_rows_near_its_keys(spark, workdir):
+    rows = spark.range(3000).selectExpr(
+        "1L as batch_id", "id", "cast(id as double) as longitude", "20D as housing_median_age", "1D as population",
+        "2D as median_house_value", "'a.csv' as source_file", "id as line_no",
+        "timestamp'2024-03-01' as extracted_at", "timestamp'2024-03-01' as landed_at")
+    second, third = (rows.where(F.col("id") < 5).withColumn("batch_id", F.lit(b).cast("bigint"))
+                     .withColumn("source_file", F.lit(f"{b}.csv")) for b in (2, 3))
+    layers = run_layers(spark, rows.unionByName(second).unionByName(third), workdir, runs=[[1], [2]])
+    for table in (layers.bronze, layers.silver):
+        near = table.read(keys=third)
+        assert near.where("id < 5 and batch_id = 2").count() == 5
+        assert near.count() < 100
+    run_layers(spark, rows.unionByName(second).unionByName(third), workdir, runs=[[3]])
+    assert layers.bronze.read().groupBy("batch_id").count().orderBy("batch_id").collect() == [(1, 2995), (3, 5)]
+    assert layers.bronze.read_changes(after=2).where("_change_type = 'update_preimage' and batch_id = 2").count() == 5
