@@ -159,7 +159,8 @@ def merge_late_batch(bronze: LayerTable, landed: DataFrame, batch: int) -> int:
     """
     applied = bronze.applied_batches()
     version = bronze.version() + 1
-    stored, rows = align_schemas(bronze.read(), landed.where(F.col(BATCH) == batch))
+    late = landed.where(F.col(BATCH) == batch)
+    stored, rows = align_schemas(bronze.read(keys=late), late)
     keyed, keyless = keep_last_deliveries(rows, KEY, BATCH, WITHIN_BATCH_ORDER, DELIVERY)
     place = F.struct(BATCH, *WITHIN_BATCH_ORDER)
     held = restrict_to_keys(stored, keyed.select(KEY), KEY, "left_semi").select(
@@ -168,7 +169,7 @@ def merge_late_batch(bronze: LayerTable, landed: DataFrame, batch: int) -> int:
         "_wins", F.col("_held").isNull() | (~F.col("_by_api") & (place > F.col("_held"))))
     outdated = ranked.where(~F.col("_wins") & (place != F.col("_held"))).select(*keyed.columns)
     outdated.write.mode("append").parquet(_outdated_rows(bronze))
-    keyless = undelivered(keyless, stored.where(F.col(KEY).isNull()))
+    keyless = undelivered(keyless, bronze.read().where(F.col(KEY).isNull()))
     winning = ranked.where("_wins").select(*keyed.columns).unionByName(keyless)
     if batch in applied and winning.isEmpty():
         return bronze.version()
