@@ -30,7 +30,7 @@ from stratum.functions.labels import enrich_housing
 from stratum.operators.changes import (
     CHANGE_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, DELETE_OP, INSERT,
     REPLACED_AT, UPSERT_OP, align_schemas, change_pairs, drop_preimages, keep_last_deliveries,
-    keyless_inserts, last_per_key, pairs_to_changes, restrict_to_keys,
+    keyless_inserts, last_per_key, near_keys, pairs_to_changes, restrict_to_keys,
 )
 from stratum.operators.summary import (
     GOLD_COLUMNS, add_counters, change_sign, counter_history, history_to_feed, present,
@@ -205,10 +205,10 @@ def withdraw_from_bronze(bronze: LayerTable, batch: int) -> int:
         outdated = bronze.spark.read.option("mergeSchema", "true").parquet(_outdated_rows(bronze))
         history = history.unionByName(outdated, allowMissingColumns=True)
     others = history.where(~F.col(BATCH).isin(out) | F.col(BATCH).isNull())
-    restored = last_per_key(restrict_to_keys(others, wrong.select(KEY), KEY, "left_semi"),
+    restored = last_per_key(restrict_to_keys(near_keys(others, wrong, KEY), wrong.select(KEY), KEY, "left_semi"),
                             [KEY], [BATCH, *WITHIN_BATCH_ORDER])
     time = F.lit(stored.agg(F.max(COMMIT_TIME)).first()[0]).cast("timestamp")
-    replaced = _correction(restored.select(*stored.columns), stored, version, time)
+    replaced = _correction(restored.select(*stored.columns), near_keys(stored, wrong, KEY), version, time)
     found = restored.select(KEY)
     deleted = (wrong.where(F.col(KEY).isNotNull()).join(found, KEY, "left_anti").select(*stored.columns)
                .unionByName(wrong.where(F.col(KEY).isNull()))
